@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import fixed
+
 _PID = "_rk_pid"
 _MID = "_rk_mid"
 
@@ -32,11 +34,10 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "_pos",
     sampled and must not change between the counting and the numbering.
     """
     parts = _partitions(df, num_partitions)
-    numbered = (df.repartitionByRange(parts, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PID, F.spark_partition_id())
-                .withColumn(_MID, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    numbered = fixed(df.repartitionByRange(parts, *order)
+                     .sortWithinPartitions(*order)
+                     .withColumn(_PID, F.spark_partition_id())
+                     .withColumn(_MID, F.monotonically_increasing_id()))
     counts = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

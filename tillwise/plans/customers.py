@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import customers as ops
 from ..operators import star, web
+from ..session import fixed
 from . import rfm as rfm_plans
 from . import tables
 from .sales import fact_sales_build
@@ -24,7 +25,7 @@ def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def _span_fixed(spark: SparkSession, folder: str) -> DataFrame:
     # The span is read twice (median and labels): checkpoint it once.
-    return ops.customer_purchase_span(tables.sales_lines(spark, folder)).checkpoint(eager=True)
+    return fixed(ops.customer_purchase_span(tables.sales_lines(spark, folder)))
 
 
 def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import rfm as ops
+from ..session import fixed
 from . import tables
 from .sql_fragments import LATEST_CUSTOMERS_CTE, SALES_LINES_CTE, half_up_mean_sql
 
@@ -20,7 +21,7 @@ def rfm_base(spark: SparkSession, folder: str, as_of: dt.date = ops.DEFAULT_AS_O
 def _base_fixed(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     # The base feeds several rankings; checkpointing it once keeps the
     # line-level aggregation from running again for each of them.
-    return rfm_base(spark, folder, as_of).checkpoint(eager=True)
+    return fixed(rfm_base(spark, folder, as_of))
 
 
 def rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = ops.DEFAULT_AS_OF) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: adaptive execution with skew handling, UTC
 #: session time and Arrow transfer for the few pandas steps.
@@ -41,12 +42,28 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder serves. A cluster must name one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-ck-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage")
     return folder.rstrip("/")
 
 
+def fixed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a frame is read more than once and must not change in
+    between (sampled range bounds, ids), and where recomputing it after a
+    lost executor would repeat a large aggregation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tillwise-{purpose}-{uuid.uuid4().hex}"
