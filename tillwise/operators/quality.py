@@ -151,16 +151,22 @@ def quality_warnings(completeness: DataFrame, duplicates: DataFrame,
     return empty.unionByName(dup).unionByName(nulls)
 
 
-#: Value-range rules in reporting order: (table, rule name, passing condition).
+#: Value-range rules per table, in reporting order: (rule name, column,
+#: comparison, bound); a row passes a rule when ``column comparison bound``.
 RANGE_RULES = {
-    "order_lines": [("quantity_positive", F.col("quantity") > 0),
-                    ("unit_price_nonnegative", F.col("unit_price") >= 0),
-                    ("total_nonnegative", F.col("total_amount") >= 0)],
-    "product_catalog": [("price_nonnegative", F.col("unit_price") >= 0),
-                        ("cost_nonnegative", F.col("unit_cost") >= 0)],
+    "order_lines": [("quantity_positive", "quantity", ">", 0),
+                    ("unit_price_nonnegative", "unit_price", ">=", 0),
+                    ("total_nonnegative", "total_amount", ">=", 0)],
+    "product_catalog": [("price_nonnegative", "unit_price", ">=", 0),
+                        ("cost_nonnegative", "unit_cost", ">=", 0)],
 }
 
 
+def _rule(column: str, op: str, bound) -> Column:
+    c = F.col(column)
+    return {">": c > bound, ">=": c >= bound, "<": c < bound, "<=": c <= bound}[op]
+
+
 def broken_rules(rules: list[tuple[str, Column]]) -> Column:
     """Names of the rules a row breaks, in rule order; a null check passes."""
     return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules]))
@@ -169,7 +175,9 @@ def broken_rules(rules: list[tuple[str, Column]]) -> Column:
 def range_violations(df: DataFrame, table_name: str, record_id: str) -> DataFrame:
     """Rows breaking at least one value-range rule, with the broken rules."""
     tagged = df.select(F.col(record_id).alias("record_id"),
-                       broken_rules(RANGE_RULES[table_name]).alias("reasons"))
+                       broken_rules([(name, _rule(c, op, b))
+                                     for name, c, op, b in RANGE_RULES[table_name]])
+                       .alias("reasons"))
     return tagged.filter(F.size("reasons") > 0).select(
         F.lit(table_name).alias("table_name"), "record_id", "reasons")
 
