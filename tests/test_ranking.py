@@ -66,3 +66,27 @@ def test_top_k_per_group_matches_window(spark):
     want = df.withColumn("rank", F.row_number().over(w)).filter("rank <= 4")
     cols = ["g", "rank", "item", "units"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+@pytest.mark.parametrize("n,parts", [(1, 2), (4, 3), (9, 2), (700, 6)])
+def test_stacked_rankings_match_windows(spark, n, parts):
+    rnd = random.Random(n)
+    rows = [(k, rnd.randint(0, 5), None if rnd.random() < 0.1 else rnd.randint(0, 3))
+            for k in range(n)]
+    df = spark.createDataFrame(rows, "customer_key bigint, a int, b int")
+    got = ranking.multi_ntile_scores(df, "customer_key", [("a", True, "sa"), ("b", False, "sb")],
+                                     5, parts)
+    want = df.select(
+        "customer_key",
+        F.ntile(5).over(Window.orderBy(F.col("a").desc_nulls_last(), "customer_key")).alias("sa"),
+        F.ntile(5).over(Window.orderBy(F.col("b").asc_nulls_last(), "customer_key")).alias("sb"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    pr = ranking.multi_percent_ranks(df, "customer_key", [("a", "pa"), ("b", "pb")], parts)
+    want_pr = df.select(
+        "customer_key",
+        F.percent_rank().over(Window.orderBy(F.col("a").asc_nulls_last())).alias("pa"),
+        F.percent_rank().over(Window.orderBy(F.col("b").asc_nulls_last())).alias("pb"))
+    g = {r[0]: (r[1], r[2]) for r in pr.collect()}
+    w = {r[0]: (r[1], r[2]) for r in want_pr.collect()}
+    assert g.keys() == w.keys()
+    assert all(abs(g[k][0] - w[k][0]) < 1e-12 and abs(g[k][1] - w[k][1]) < 1e-12 for k in g)

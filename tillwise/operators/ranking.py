@@ -128,3 +128,59 @@ def quantile_cuts(df: DataFrame, key: str, measure: str, quantiles: list[float])
 def count_below(value: Column, cuts: Column) -> Column:
     """How many cut points lie strictly below ``value``; null for a null value."""
     return F.when(value.isNotNull(), F.size(F.filter(cuts, lambda c: c < value)))
+
+
+def _stacked(df: DataFrame, key: str, measures: list[tuple[str, bool]]) -> DataFrame:
+    """One row per (measure, row): the measure index, a null flag and a sort value.
+
+    Every measure is cast to an exact decimal (negated when descending), so
+    all measures share one sortable column and one numbering.
+    """
+    parts = []
+    for i, (m, descending) in enumerate(measures):
+        v = F.col(m).cast("decimal(38,6)")
+        parts.append(df.select(F.lit(i).alias("_m"), F.col(m).isNull().alias("_null"),
+                               (-v if descending else v).alias("_v"), F.col(key)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def multi_ntile_scores(df: DataFrame, key: str, measures: list[tuple[str, bool, str]],
+                       buckets: int, num_partitions: int | None = None) -> DataFrame:
+    """:func:`ntile_scores` for several measures of the same rows in one numbering.
+
+    The measures are stacked and numbered together (one range shuffle, one
+    checkpoint); each measure's positions start after the N rows of the
+    measures before it. ``measures`` holds (column, descending, output).
+    """
+    stacked = _stacked(df, key, [(m, d) for m, d, _ in measures])
+    order = [F.col("_m").asc(), F.col("_null").asc(), F.col("_v").asc(), F.col(key).asc()]
+    ranked = with_positions(stacked, order, num_partitions=num_partitions)
+    n = (F.col("_total") / len(measures)).cast("bigint")
+    pos = F.col("_pos") - F.col("_m") * n
+    scored = ranked.select(key, "_m", ntile_of(pos, n, buckets).alias("_s"))
+    return scored.groupBy(key).agg(*[F.max(F.when(F.col("_m") == i, F.col("_s"))).alias(out)
+                                     for i, (_, _, out) in enumerate(measures)])
+
+
+def multi_percent_ranks(df: DataFrame, key: str, measures: list[tuple[str, str]],
+                        num_partitions: int | None = None) -> DataFrame:
+    """:func:`percent_ranks` (ascending, nulls last) for several measures at once."""
+    stacked = _stacked(df, key, [(m, False) for m, _ in measures])
+    order = [F.col("_m").asc(), F.col("_null").asc(), F.col("_v").asc(), F.col(key).asc()]
+    ranked = with_positions(stacked, order, num_partitions=num_partitions)
+    n = (F.col("_total") / len(measures)).cast("bigint")
+    ranked = ranked.withColumn("_p", F.col("_pos") - F.col("_m") * n).withColumn("_n", n)
+    first = ranked.groupBy("_m", "_null", "_v").agg(F.min("_p").alias("_rank")).select(
+        F.col("_m").alias("_fm"), F.col("_null").alias("_fnull"), F.col("_v").alias("_fv"),
+        "_rank")
+    cond = ((F.col("_m") == F.col("_fm")) & (F.col("_null") == F.col("_fnull"))
+            & F.col("_v").eqNullSafe(F.col("_fv")))
+    joined = ranked.join(first, cond)
+    pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
+        (F.col("_rank") - 1).cast("double") / (F.col("_n") - 1).cast("double"))
+    scored = joined.select(key, "_m", pct.alias("_pct"))
+    return scored.groupBy(key).agg(*[F.max(F.when(F.col("_m") == i, F.col("_pct"))).alias(out)
+                                     for i, (_, out) in enumerate(measures)])

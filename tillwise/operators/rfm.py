@@ -88,31 +88,26 @@ def rfm_base(lines: DataFrame, customers: DataFrame, as_of: dt.date = DEFAULT_AS
 def rfm_scores(base: DataFrame, buckets: int = 5, num_partitions: int | None = None) -> DataFrame:
     """Equal-count quintile scores, 5 always best; ties broken by customer_key.
 
-    Each measure is ranked with the distributed global numbering in
-    :mod:`ranking`, never with a single-partition window.
+    The three measures are ranked together with the distributed global
+    numbering in :mod:`ranking`, never with a single-partition window.
     """
     slim = base.select("customer_key", "recency_days", "frequency_orders", "monetary_value")
-    r = ranking.ntile_scores(slim, "customer_key", "recency_days", buckets, True, "r_score",
-                             num_partitions)
-    f = ranking.ntile_scores(slim, "customer_key", "frequency_orders", buckets, False,
-                             "f_score", num_partitions)
-    m = ranking.ntile_scores(slim, "customer_key", "monetary_value", buckets, False, "m_score",
-                             num_partitions)
-    return r.join(f, "customer_key").join(m, "customer_key").select(
-        "customer_key", "r_score", "f_score", "m_score")
+    return ranking.multi_ntile_scores(
+        slim, "customer_key", [("recency_days", True, "r_score"),
+                               ("frequency_orders", False, "f_score"),
+                               ("monetary_value", False, "m_score")],
+        buckets, num_partitions).select("customer_key", "r_score", "f_score", "m_score")
 
 
 def rfm_percentiles(base: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Percent rank of recency, frequency and spend, all ascending."""
     slim = base.select("customer_key", "recency_days", "frequency_orders", "monetary_value")
-    r = ranking.percent_ranks(slim, "customer_key", "recency_days", "recency_percentile",
-                              num_partitions)
-    f = ranking.percent_ranks(slim, "customer_key", "frequency_orders", "frequency_percentile",
-                              num_partitions)
-    m = ranking.percent_ranks(slim, "customer_key", "monetary_value", "monetary_percentile",
-                              num_partitions)
-    return r.join(f, "customer_key").join(m, "customer_key").select(
-        "customer_key", "recency_percentile", "frequency_percentile", "monetary_percentile")
+    return ranking.multi_percent_ranks(
+        slim, "customer_key", [("recency_days", "recency_percentile"),
+                               ("frequency_orders", "frequency_percentile"),
+                               ("monetary_value", "monetary_percentile")],
+        num_partitions).select("customer_key", "recency_percentile", "frequency_percentile",
+                               "monetary_percentile")
 
 
 def segment_of(r: Column, f: Column, m: Column,
