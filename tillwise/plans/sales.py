@@ -57,8 +57,10 @@ def top_products_by_season(spark: SparkSession, folder: str, k: int = 5) -> Data
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct products sold, units and revenue per category."""
+    # Only the columns the pick and the report need, so the scan is pruned.
     products = star.latest_products(
-        star.dim_product_build(tables.read_table(spark, folder, "product_catalog")))
+        star.dim_product_build(tables.read_table(spark, folder, "product_catalog"))
+        .select("product_key", "updated_at", "unit_price", "category"))
     return ops.category_performance(fact_sales_build(spark, folder), products)
 
 
