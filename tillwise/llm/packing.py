@@ -7,6 +7,7 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -206,14 +207,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         if groups == 1:
             done.append(packed)
             break
-        emptiest = F.broadcast(packed.groupBy("group").agg(
-            F.min_by("bin", F.struct("fill", "bin")).alias("bin")))
-        done.append(packed.join(emptiest, ["group", "bin"], "left_anti"))
-        left = fixed(packed.join(emptiest, ["group", "bin"], "left_semi").select(*pieces.columns))
+        least = F.min(F.struct("fill", "bin")).over(Window.partitionBy("group"))["bin"]
+        packed = fixed(packed.withColumn("reopen", F.col("bin") == least))
+        done.append(packed.where("not reopen"))
+        left = packed.where("reopen").select(*pieces.columns)
         level += 1
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
+    out = reduce(DataFrame.unionByName, [d.select(*pieces.columns, "sequence_id") for d in done])
     before = (Window.partitionBy("sequence_id").orderBy("doc_id", "piece", "start", "ids_crc32")
               .rowsBetween(Window.unboundedPreceding, -1))
     return out.select(*pieces.columns, "sequence_id",
