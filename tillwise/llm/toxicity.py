@@ -62,8 +62,8 @@ class ToxicityModel:
     @staticmethod
     def _weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray],
                  pseudo: float = 2.0) -> np.ndarray:
-        counts = [sum((np.bincount(np.unique(d), minlength=BUCKETS) for d in docs),
-                      np.zeros(BUCKETS, np.int64))
+        counts = [np.bincount(np.concatenate([np.zeros(0, "<i4"), *map(np.unique, docs)]),
+                              minlength=BUCKETS)
                   for docs in (toxic, unlabelled)]
         ratio = max(1, len(unlabelled)) / max(1, len(toxic))
         return np.log((counts[0] + pseudo) * ratio / (counts[1] + pseudo * ratio)).astype("f4")
