@@ -48,7 +48,18 @@ def add_to_index(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFra
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def one_of_each_text(docs: DataFrame) -> DataFrame:
+    """Keep one document of each distinct text; rows without a doc_id stay."""
+    copies = add_to_index(docs, new_index()).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def new_index() -> str:
+    """A table name that no other run uses."""
+    return f"text_digests_{uuid.uuid4().hex}"
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents of a folder are exact copies, by way of a new index."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return add_to_index(docs, f"text_digests_{uuid.uuid4().hex}")
+    return add_to_index(docs, new_index())

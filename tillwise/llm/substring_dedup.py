@@ -7,7 +7,6 @@ windows with equal words meet.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -119,7 +118,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = travelling.groupBy(F.pmod(F.xxhash64("key"), F.lit(cells)).alias("cell")).applyInPandas(
         _repeated, "doc_id bigint, version bigint, begin bigint, end bigint")
     return found.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("begin", "end")).alias("ranges"))
+        F.flatten(F.collect_list(F.array("begin", "end"))).alias("ranges"))
 
 
 def _versioned(docs: DataFrame) -> DataFrame:
@@ -128,41 +127,51 @@ def _versioned(docs: DataFrame) -> DataFrame:
                        F.xxhash64(text).alias("version"))
 
 
-def _kept(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = []
-        for text, ranges in zip(frame["text"], frame["ranges"]):
-            words = text.encode().split()
-            kept = words
-            if ranges is not None:
-                gone = np.zeros(len(words), bool)
-                for r in ranges:
-                    gone[r["begin"]:r["end"]] = True
-                kept = [w for w, g in zip(words, gone.tolist()) if not g]
-            rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
-        n, removed, kept = zip(*rows) if rows else ((), (), ())
-        yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "version": frame["version"],
-                            "n_words": n, "n_removed": removed,
-                            "kept_text": [k.decode() for k in kept],
-                            "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]})
-
-
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Cut from each document the words that repeated windows cover.
-
-    Returns doc_id, version (the hash of the text that was judged), n_words,
-    n_removed, kept_text (kept words joined by one space) and kept_sha256. All
-    windows are judged on the input. A null text has no words; a document
-    without a doc_id keeps all of its words.
+def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, bounds in zip(texts, ranges):
+        words = text.encode().split()
+        kept = words
+        if bounds is not None:
+            gone = np.zeros(len(words), bool)
+            for begin, end in np.reshape(bounds, (-1, 2)):
+                gone[begin:end] = True
+            kept = [w for w, g in zip(words, gone.tolist()) if not g]
+        rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+    return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
+
+
+def cut_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Add ``kept``: each document without the words that repeated windows cover.
+
+    ``kept`` holds n_words, n_removed and text (the kept words joined by one
+    space). All windows are judged on the input. A null text has no words; a
+    document without a doc_id keeps all of its words. Other columns pass
+    unchanged; one that is called kept is replaced.
     """
-    ranges = fixed(repeated_passages(docs))
-    joined = _versioned(docs).join(ranges, ["doc_id", "version"], "left")
-    return joined.mapInPandas(
-        _kept, "doc_id bigint, version bigint, n_words bigint, n_removed bigint, "
-               "kept_text string, kept_sha256 string")
+    ranges = fixed(repeated_passages(docs)).select(
+        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "ranges")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "kept"]).alias("doc"),
+                       F.col("doc_id").cast("bigint").alias("_doc"), text.alias("_text"),
+                       F.xxhash64(text).alias("_version"))
+    joined = rows.join(ranges, ["_doc", "_version"], "left")
+    cut = F.pandas_udf(_cut, "n_words bigint, n_removed bigint, text string")
+    return joined.select("doc.*", cut("_text", "ranges").alias("kept"))
+
+
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Documents with repeated passages removed; n_chars follows the new text."""
+    cut = cut_repeated_passages(docs)
+    text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
+    changed = cut.withColumn("text", text).drop("kept")
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast("bigint"))
+    return changed.select(*docs.columns)
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages leaves of each document of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return cut_repeated_passages(docs).select(
+        "doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,19 +137,28 @@ def fit(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Toxic
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance that the whole text is toxic; null text is empty."""
+    """Add ``score``, the chance that the whole text is toxic; null text is empty.
+
+    Other columns pass unchanged; one that is called score is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB at any corpus size
-    columns = [c for c in docs.columns if c != "score"]
+    rest = [c for c in docs.columns if c != "score"]
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            found = [shared.value.scores(texts[a:b]) for a, b in slices(texts)]
+            found = pa.array(np.concatenate([*found, np.zeros(0)]), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found],
+                                             names=[*batch.schema.names, "score"])
+
+    schema = docs.select(*rest, F.lit(0.0).alias("score")).schema
+    return docs.select(*rest).mapInArrow(scored, schema)
 
-    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = frame["text"].fillna("").tolist()
-            frame["score"] = np.concatenate(
-                [shared.value.scores(texts[a:b]) for a, b in slices(texts)] or [np.zeros(0)])
-            yield frame
 
-    schema = docs.select(*columns, F.lit(0.0).alias("score")).schema
-    return docs.select(*columns).mapInPandas(scored, schema)
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose score stays below :data:`THRESHOLD`."""
+    return score(docs, fit(docs, labels)).where(F.col("score") < THRESHOLD).drop("score")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
