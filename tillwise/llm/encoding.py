@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 
-#: Entries a worker remembers before it starts afresh (about 100 MB).
-MAX_WORDS = 500_000
+#: Entries a worker remembers before it starts afresh (about 80 MB).
+MAX_WORDS = 400_000
 
 # A word with the white space before it.
 _CHUNK = re.compile(r"\s*\S+|\s+")
@@ -98,7 +101,7 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def slices(texts: list, limit: int = 2_000_000):
+def slices(texts: list, limit: int = 500_000):
     """Cut a list of texts into (start, end) runs of about ``limit`` characters."""
     start = size = 0
     for i, t in enumerate(texts):
@@ -108,3 +111,20 @@ def slices(texts: list, limit: int = 2_000_000):
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def portions(batches: Iterator[pa.RecordBatch],
+             limit: int = 500_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut Arrow batches into runs of about ``limit`` bytes of ``text``.
+
+    Yields the rows and their texts, "" for null. A task then holds a few MB of
+    Python objects, whatever the batch size; a longer text comes alone.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+        part = np.cumsum(sizes.astype(np.int64)) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                rows = batch.slice(a, b - a)
+                yield rows, [t or "" for t in rows.column("text").to_pylist()]

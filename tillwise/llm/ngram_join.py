@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fixed
 from .components import components
-from .encoding import slices
+from .encoding import portions, slices
 from .joins import attach
 from .words import Words, mix
 
@@ -70,15 +71,14 @@ def _band_keys(shingles: np.ndarray) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        texts = frame["text"].tolist()
-        for a, b in slices(texts):
-            sets = shingle_sets(texts[a:b])
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"].iloc[a:b].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                "digest": [_digest(s) for s in sets],
-                "bands": [_band_keys(s) if len(s) else np.zeros(0, np.int64) for s in sets]})
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, texts in portions(batches):
+        sets = shingle_sets(texts)
+        yield pa.record_batch(
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([_digest(s) for s in sets], pa.binary()),
+             pa.array([_band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "digest", "bands"])
 
 
 def _digest(shingles: np.ndarray) -> bytes | None:
@@ -160,7 +160,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text)
-    rows = fixed(texts.mapInPandas(
+    rows = fixed(texts.mapInArrow(
         _described, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"))
     sound = "digest is not null and doc_id is not null"
     classes = fixed(rows.where(sound).groupBy("digest").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import fixed
-from .encoding import encoder, slices, tokenizer_file
+from .encoding import encoder, portions, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 #: Pieces that one population packs; larger corpora make more populations.
@@ -36,23 +36,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> Da
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+        for batch, texts in portions(batches):
             rows = []
-            for a, b in slices(texts):
-                for doc_id, ids in zip(doc_ids[a:b], encode(texts[a:b])):
-                    ids += end
-                    n = len(ids) // 4
-                    cuts = [0, *range(n % limit or limit, n, limit), n] if n > limit else [0, n]
-                    rows += [(doc_id, k, s, e - s, zlib.crc32(ids[4 * s:4 * e]))
-                             for k, (s, e) in enumerate(zip(cuts, cuts[1:]))]
-            if rows:
-                doc, piece, start, length, crc = zip(*rows)
-                yield pa.record_batch(
-                    [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()),
-                     pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                     pa.array(crc, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
+                ids += end
+                n = len(ids) // 4
+                cuts = [0, *range(n % limit or limit, n, limit), n] if n > limit else [0, n]
+                rows += [(doc_id, k, s, e - s, zlib.crc32(ids[4 * s:4 * e]))
+                         for k, (s, e) in enumerate(zip(cuts, cuts[1:]))]
+            doc, piece, start, length, crc = zip(*rows)
+            yield pa.record_batch(
+                [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()),
+                 pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+                 pa.array(crc, pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(

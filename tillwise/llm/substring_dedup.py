@@ -12,17 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fixed
-from .encoding import slices
+from .encoding import portions
 from .words import Words
 
 WINDOW = 13
 PAIR = 2
 #: Documents that one bucket's strings come from, on average.
-CELL_DOCS = 1500
+CELL_DOCS = 1000
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -33,43 +34,43 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:len(values) - width + 1], low[width - reach:])
 
 
-def _travelling(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each run of windows that share their smallest word pair.
 
     When documents that lie together hold the same string, only the smallest
     doc_id sends it; the others are marked as repeated on the spot (a null
     string). So a passage that many documents share does not flood its bucket.
     """
-    for frame in frames:
-        frame = frame.sort_values("doc_id", kind="stable")
-        for a, b in slices(frame["text"].tolist()):
-            part = frame.iloc[a:b]
-            words = Words([t.encode() for t in part["text"]])
-            if len(words.starts) < WINDOW:
-                continue
-            pairs, _ = words.grams(PAIR)
-            key = _smallest(pairs, WINDOW - PAIR + 1).astype(np.int64)
-            whole = np.flatnonzero(words.text[:len(key)] == words.text[WINDOW - 1:])
-            key, text = key[whole], words.text[whole]
-            new = np.flatnonzero(np.concatenate(
-                [[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])[:len(key)])
-            if not len(new):
-                continue
-            last = np.concatenate([new[1:], [len(key)]]) - 1
-            begin, end = words.starts[whole[new]], words.ends[whole[last] + WINDOW - 1]
-            row = text[new]
-            doc_id, version = (part[c].to_numpy()[row] for c in ("doc_id", "version"))
-            strings: list[bytes | None] = [words.data[x:y] for x, y in
-                                           zip(begin.tolist(), end.tolist())]
-            seen: dict[bytes, int] = {}
-            key = key[new]
-            for k, (string, doc) in enumerate(zip(strings, doc_id.tolist())):
-                if seen.setdefault(string, doc) < doc:
-                    strings[k], key[k] = None, doc
-            yield pd.DataFrame({
-                "key": key, "doc_id": doc_id, "version": version,
-                "word": whole[new] - words.first_words()[row], "windows": last - new + 1,
-                "string": strings})
+    for batch, texts in portions(batches, 1_000_000):
+        words = Words([t.encode() for t in texts])
+        if len(words.starts) < WINDOW:
+            continue
+        pairs, _ = words.grams(PAIR)
+        key = _smallest(pairs, WINDOW - PAIR + 1).astype(np.int64)
+        whole = np.flatnonzero(words.text[:len(key)] == words.text[WINDOW - 1:])
+        if not len(whole):
+            continue
+        key, text = key[whole], words.text[whole]
+        new = np.flatnonzero(np.concatenate(
+            [[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])]))
+        last = np.concatenate([new[1:], [len(key)]]) - 1
+        begin, end = words.starts[whole[new]], words.ends[whole[last] + WINDOW - 1]
+        row, key = text[new], key[new]
+        doc_id, version = (batch.column(c).to_numpy()[row] for c in ("doc_id", "version"))
+        strings: list[bytes | None] = [words.data[x:y]
+                                       for x, y in zip(begin.tolist(), end.tolist())]
+        docs, seen = doc_id.tolist(), {}
+        for string, doc in zip(strings, docs):
+            if seen.setdefault(string, doc) > doc:
+                seen[string] = doc
+        for k, (string, doc) in enumerate(zip(strings, docs)):
+            if seen[string] < doc:
+                strings[k], key[k] = None, doc
+        yield pa.record_batch(
+            [pa.array(key), pa.array(doc_id), pa.array(version),
+             pa.array(whole[new] - words.first_words()[row]), pa.array(last - new + 1),
+             pa.array(strings, pa.binary())],
+            ["key", "doc_id", "version", "word", "windows", "string"])
 
 
 def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
@@ -112,7 +113,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id. Documents without a doc_id take no part.
     """
     cells = math.ceil(docs.count() / CELL_DOCS) + docs.sparkSession.sparkContext.defaultParallelism
-    travelling = _versioned(docs).where("doc_id is not null").mapInPandas(
+    travelling = _versioned(docs).where("doc_id is not null").mapInArrow(
         _travelling, "key bigint, doc_id bigint, version bigint, word bigint, windows bigint, "
                      "string binary")
     found = travelling.groupBy(F.pmod(F.xxhash64("key"), F.lit(cells)).alias("cell")).applyInPandas(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import fixed, new_work_folder
-from .encoding import encoder, slices, tokenizer_file
+from .encoding import encoder, portions, tokenizer_file
 
 BLOCK_IDS = 65_536
 MARK = 0x314B5442  # "BTK1"
@@ -86,20 +86,17 @@ def _writer(path: str, end_id: int, bits: int) -> Callable:
         encode = encoder(path).encode
         doc_ids, counts, waiting, n_waiting, total = [], [], [], 0, 0
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
+        for batch, texts in portions(batches):
             doc_ids += batch.column("doc_id").to_pylist()
-            for a, b in slices(texts):
-                for ids in encode(texts[a:b]):
-                    counts.append(len(ids) // 4 + 1)
-                    waiting += [ids, end]
-                    n_waiting += counts[-1]
-                if n_waiting >= BLOCK_IDS:
-                    ids = np.frombuffer(b"".join(waiting), "<u4")
-                    whole = n_waiting // BLOCK_IDS * BLOCK_IDS
-                    yield _rows([pack(ids[i:i + BLOCK_IDS], bits)
-                                 for i in range(0, whole, BLOCK_IDS)])
-                    waiting, n_waiting, total = [ids[whole:].tobytes()], n_waiting - whole, total + whole
+            for ids in encode(texts):
+                counts.append(len(ids) // 4 + 1)
+                waiting += [ids, end]
+                n_waiting += counts[-1]
+            if n_waiting >= BLOCK_IDS:
+                ids = np.frombuffer(b"".join(waiting), "<u4")
+                whole = n_waiting // BLOCK_IDS * BLOCK_IDS
+                yield _rows([pack(ids[i:i + BLOCK_IDS], bits) for i in range(0, whole, BLOCK_IDS)])
+                waiting, n_waiting, total = [ids[whole:].tobytes()], n_waiting - whole, total + whole
         if doc_ids:
             if n_waiting:
                 yield _rows([pack(np.frombuffer(b"".join(waiting), "<u4"), bits)])

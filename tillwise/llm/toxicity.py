@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .encoding import slices
+from .encoding import portions
 
 #: Bounds of the training sample; larger corpora are sampled down to them.
-MAX_TOXIC, MAX_UNLABELLED = 2500, 5000
+MAX_TOXIC, MAX_UNLABELLED = 1500, 3000
 BUCKETS = 1 << 20
 GRAM = 5
 THRESHOLD = 0.7
@@ -145,10 +145,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     rest = [c for c in docs.columns if c != "score"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [shared.value.scores(texts[a:b]) for a, b in slices(texts)]
-            found = pa.array(np.concatenate([*found, np.zeros(0)]), pa.float64())
+        for batch, texts in portions(batches):
+            found = pa.array(shared.value.scores(texts), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found],
                                              names=[*batch.schema.names, "score"])
 

@@ -11,6 +11,7 @@ import numpy as np
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
+_BLOCK = 250_000
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -41,10 +42,18 @@ class Words:
         edges = np.flatnonzero(np.diff(_GAP[raw], prepend=True, append=True))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.text = np.searchsorted(self.text_starts, self.starts, side="right") - 1
-        powers, inverse = _powers_to(len(raw) + 1)
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        self.hashes = np.zeros(len(self.starts), np.uint64)
+        first = 0
+        while first < len(self.starts):  # in blocks, which bounds the memory
+            begin = self.starts[first]
+            last = max(first + 1, int(np.searchsorted(self.ends, begin + _BLOCK)))
+            starts, ends = self.starts[first:last] - begin, self.ends[first:last] - begin
+            block = raw[begin:begin + ends[-1]].astype(np.uint64) + np.uint64(1)
+            powers, inverse = _powers_to(len(block) + 1)
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum(block * powers[:len(block)], out=sums[1:])
+            self.hashes[first:last] = mix((sums[ends] - sums[starts]) * inverse[starts])
+            first = last
 
     def first_words(self) -> np.ndarray:
         """The number of the first word of each text, and the number of words."""
