@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fixed
+from .bundles import by_cell, unbundle, versioned, with_ranges
 from .encoding import portions
-from .words import Words
+from .words import Words, smallest
 
 WINDOW = 13
 PAIR = 2
@@ -26,16 +26,8 @@ PAIR = 2
 CELL_DOCS = 1000
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of ``width`` values from each position on."""
-    low, reach = values, 1
-    while 2 * reach <= width:
-        low, reach = np.minimum(low[:-reach], low[reach:]), 2 * reach
-    return np.minimum(low[:len(values) - width + 1], low[width - reach:])
-
-
-def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows that share their smallest word pair.
+def _travelling(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that share their smallest word pair, bundled by its cell.
 
     When documents that lie together hold the same string, only the smallest
     doc_id sends it; the others are marked as repeated on the spot (a null
@@ -46,7 +38,7 @@ def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(words.starts) < WINDOW:
             continue
         pairs, _ = words.grams(PAIR)
-        key = _smallest(pairs, WINDOW - PAIR + 1).astype(np.int64)
+        key = smallest(pairs, WINDOW - PAIR + 1).astype(np.int64)
         whole = np.flatnonzero(words.text[:len(key)] == words.text[WINDOW - 1:])
         if not len(whole):
             continue
@@ -66,15 +58,15 @@ def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, (string, doc) in enumerate(zip(strings, docs)):
             if seen[string] < doc:
                 strings[k], key[k] = None, doc
-        yield pa.record_batch(
-            [pa.array(key), pa.array(doc_id), pa.array(version),
-             pa.array(whole[new] - words.first_words()[row]), pa.array(last - new + 1),
-             pa.array(strings, pa.binary())],
-            ["key", "doc_id", "version", "word", "windows", "string"])
+        yield by_cell(key, cells, np.stack([
+            doc_id, version, whole[new] - words.first_words()[row], last - new + 1]), strings)
 
 
 def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
     """Ranges of words whose windows also start in a smaller doc_id of the bucket."""
+    numbers, strings = zip(*map(unbundle, frame["bundle"]))
+    frame = pd.DataFrame(np.hstack(numbers).T, columns=["doc_id", "version", "word", "windows"])
+    frame["string"] = [s for part in strings for s in part]
     known = frame["string"].isna()
     done, frame = frame[known], frame[~known]
     out = [pd.DataFrame({"doc_id": done["doc_id"], "version": done["version"],
@@ -107,25 +99,16 @@ def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Word ranges to remove: doc_id, version (the text's hash) and ranges.
+    """Word ranges to remove: doc_id, version (the text's hash), begin and end.
 
     A range covers windows whose words also start in a document with a smaller
     doc_id. Documents without a doc_id take no part.
     """
     cells = math.ceil(docs.count() / CELL_DOCS) + docs.sparkSession.sparkContext.defaultParallelism
-    travelling = _versioned(docs).where("doc_id is not null").mapInArrow(
-        _travelling, "key bigint, doc_id bigint, version bigint, word bigint, windows bigint, "
-                     "string binary")
-    found = travelling.groupBy(F.pmod(F.xxhash64("key"), F.lit(cells)).alias("cell")).applyInPandas(
+    travelling = versioned(docs).where("doc_id is not null").mapInArrow(
+        lambda batches: _travelling(batches, cells), "cell bigint, bundle binary")
+    return travelling.groupBy("cell").applyInPandas(
         _repeated, "doc_id bigint, version bigint, begin bigint, end bigint")
-    return found.groupBy("doc_id", "version").agg(
-        F.flatten(F.collect_list(F.array("begin", "end"))).alias("ranges"))
-
-
-def _versioned(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"),
-                       F.xxhash64(text).alias("version"))
 
 
 def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -150,15 +133,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     document without a doc_id keeps all of its words. Other columns pass
     unchanged; one that is called kept is replaced.
     """
-    ranges = fixed(repeated_passages(docs)).select(
-        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "ranges")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != "kept"]).alias("doc"),
-                       F.col("doc_id").cast("bigint").alias("_doc"), text.alias("_text"),
-                       F.xxhash64(text).alias("_version"))
-    joined = rows.join(ranges, ["_doc", "_version"], "left")
     cut = F.pandas_udf(_cut, "n_words bigint, n_removed bigint, text string")
-    return joined.select("doc.*", cut("_text", "ranges").alias("kept"))
+    return with_ranges(docs, repeated_passages(docs), cut, "kept")
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

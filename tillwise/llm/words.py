@@ -31,6 +31,14 @@ def _powers_to(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of ``width`` values from each position on."""
+    low, reach = values, 1
+    while 2 * reach <= width:
+        low, reach = np.minimum(low[:-reach], low[reach:]), 2 * reach
+    return np.minimum(low[:len(values) - width + 1], low[width - reach:])
+
+
 class Words:
     """The words of a list of UTF-8 texts: bounds, document and hash of each."""
 
