@@ -56,7 +56,8 @@ def _smoothed(counts: DataFrame, context: str) -> DataFrame:
     seen = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in range(1, 5)])
     n = [float(x) for x in seen.first()]
     y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    cut = [min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) if n[k - 1] else 0.5 * k
+    # At least 0.1, so that no context denies what it hasn't seen.
+    cut = [min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) if n[k - 1] else 0.5 * k
            for k in (1, 2, 3)]
     discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
     kept = counts.withColumn("context", F.expr(context)).withColumn("cut", F.least(discount, "n"))

@@ -125,23 +125,23 @@ def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
 
-def cut_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Add ``kept``: each document without the words that repeated windows cover.
+def cut_repeated_passages(docs: DataFrame, column: str = "kept") -> DataFrame:
+    """Add ``column``: each document without the words that repeated windows cover.
 
-    ``kept`` holds n_words, n_removed and text (the kept words joined by one
+    It holds n_words, n_removed and text (the kept words joined by one
     space). All windows are judged on the input. A null text has no words; a
     document without a doc_id keeps all of its words. Other columns pass
-    unchanged; one that is called kept is replaced.
+    unchanged; one of that name is replaced.
     """
     cut = F.pandas_udf(_cut, "n_words bigint, n_removed bigint, text string")
-    return with_ranges(docs, repeated_passages(docs), cut, "kept")
+    return with_ranges(docs, repeated_passages(docs), cut, column)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents with repeated passages removed; n_chars follows the new text."""
-    cut = cut_repeated_passages(docs)
-    text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
-    changed = cut.withColumn("text", text).drop("kept")
+    cut = cut_repeated_passages(docs, "_cut")
+    text = F.when(F.col("_cut.n_removed") > 0, F.col("_cut.text")).otherwise(F.col("text"))
+    changed = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast("bigint"))
     return changed.select(*docs.columns)

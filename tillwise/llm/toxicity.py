@@ -57,7 +57,8 @@ class ToxicityModel:
         features = [np.concatenate([self._features(docs[k], self._weights(p[1 - k], u[1 - k]))
                                     for k in (0, 1)]) for docs in (p, u)]
         self.run_weights = self._weights(toxic, unlabelled)
-        self.centre, self.scale = features[1].mean(axis=0), features[1].std(axis=0) + 1e-3
+        seen = features[1] if len(features[1]) else np.zeros((1, 4))
+        self.centre, self.scale = seen.mean(axis=0), seen.std(axis=0) + 1e-3
         self.weights = self._fit(*((f - self.centre) / self.scale for f in features), prior)
 
     @staticmethod
