@@ -178,19 +178,12 @@ def order_line_latest(order_lines: DataFrame) -> DataFrame:
                            for c in order_lines.columns])
 
 
-def daily_active_buyers_approx(lines: DataFrame, rsd: float = 0.01,
-                               exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct buyers per order day, exact for small days.
-
-    HyperLogLog++ (``approx_count_distinct``) gives each day's estimate from
-    fixed-size sketches. Days whose estimate is under ``exact_below`` are
-    recounted exactly from only their own lines, so small days carry no
-    estimation error; the list of such days is one row per day.
+def daily_active_buyers_approx(lines: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct buyers per order day from one theta sketch a day.
+
+    A sketch of 2^14 entries is exact up to about that many buyers and within
+    about 2 % above, so small and large days take the same single pass.
     """
-    est = lines.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_key", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("order_date")
-    exact = (lines.join(F.broadcast(small), "order_date")
-             .groupBy("order_date").agg(F.count_distinct("customer_key").alias("_exact")))
-    return est.join(exact, "order_date", "left").select(
-        "order_date", F.coalesce("_exact", "_est").cast("bigint").alias("buyers"))
+    return lines.groupBy("order_date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_key", log_entries))
+        .cast("bigint").alias("buyers"))

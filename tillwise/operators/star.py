@@ -48,12 +48,11 @@ def sales_lines(order_lines: DataFrame) -> DataFrame:
         "*",
         id_to_key("customer_id").alias("customer_key"),
         id_to_key("product_id").alias("product_key"),
-        id_to_key("order_id").alias("_order_key"),
         parse_order_date("order_date").alias("_order_date"),
     )
     kept = parsed.filter(
         F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
-        & F.col("_order_key").isNotNull() & F.col("_order_date").isNotNull())
+        & has_digit("order_id") & F.col("_order_date").isNotNull())
     return kept.select(
         "order_id", "order_line_id", "customer_key", "product_key",
         date_key("_order_date").alias("date_key"),

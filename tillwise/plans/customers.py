@@ -50,7 +50,7 @@ def value_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest spenders."""
-    return ops.top_customers(customer_value_segments(spark, folder))
+    return ops.top_customers(customer_purchase_span(spark, folder))
 
 
 def dim_customer_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,26 +20,39 @@ WEB_EVENTS_SCHEMA = ("event_id bigint, customer_id string, event_time timestamp,
                      "event_type string, page_url string, time_on_page_sec int, device string, "
                      "received_at timestamp")
 
-#: How far out of received_at order a resent sales line may arrive.
-SALES_DEDUP_HORIZON = "1 day"
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/stream_batch={batch_id}")
 
 
-def read_sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
-                      schema=ORDER_LINES_SCHEMA) -> DataFrame:
-    """Sales lines arriving as files in a landing folder, each delivery once.
+def _first_deliveries(batch: DataFrame, batch_id: int, store: str, key: str) -> DataFrame:
+    """The rows of a micro-batch that no earlier one had, each once, persisted.
 
-    Rows equal in (order_line_id, received_at) are one delivery. Because the
-    received time is part of the key, the watermark lets Spark drop the
-    deduplication state of old deliveries, so state stays bounded.
+    Rows equal in ``key`` and received_at are one delivery. The keys of each
+    batch are stored by the day they were received, and only the days that the
+    new rows name are read again. A file may so land at any time, however late,
+    without losing rows or counting them twice.
     """
-    raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing))
-    return raw.withWatermark("received_at", SALES_DEDUP_HORIZON) \
-        .dropDuplicates(["order_line_id", "received_at"])
+    rows = batch.withColumn("_day", F.to_date("received_at")).dropDuplicates([key, "received_at"])
+    store = store.rstrip("/")
+    if batch_id > 0:
+        kind = batch.schema[key].dataType.simpleString()
+        days = F.broadcast(rows.select("_day").distinct())  # bounded by the calendar
+        seen = (batch.sparkSession.read
+                .schema(f"{key} {kind}, received_at timestamp, stream_batch bigint, _day date")
+                .parquet(store).where(F.col("stream_batch") < batch_id)
+                .join(days, "_day", "left_semi"))
+        rows = rows.join(seen, [key, "received_at"], "left_anti")
+    rows = rows.drop("_day").persist()
+    rows.select(key, "received_at", F.to_date("received_at").alias("_day")).write.mode("overwrite").partitionBy("_day").parquet(
+        f"{store}/stream_batch={batch_id}")
+    return rows
+
+
+def read_sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
+                      schema=ORDER_LINES_SCHEMA) -> DataFrame:
+    """Sales lines as delivered, arriving as files in a landing folder."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(landing))
 
 
 def start_sales_ingest(spark: SparkSession, landing: str, checkpoint: str, facts: str,
@@ -48,7 +61,8 @@ def start_sales_ingest(spark: SparkSession, landing: str, checkpoint: str, facts
 
     Rows the fact build would leave out go to ``quarantine`` with reasons.
     """
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    def each_batch(delivered: DataFrame, batch_id: int) -> None:
+        batch = _first_deliveries(delivered, batch_id, f"{checkpoint}-seen", "order_line_id")
         lines = star.sales_lines(batch)
         _write_batch(lines.select(*star.FACT_SALES_COLUMNS, "received_at"), facts, batch_id)
         tagged = quality.tag_sales_reasons(batch)
@@ -56,6 +70,7 @@ def start_sales_ingest(spark: SparkSession, landing: str, checkpoint: str, facts
                             | F.array_contains("reasons", "bad_key")
                             | F.array_contains("reasons", "bad_date"))
         _write_batch(bad.select("order_line_id", "received_at", "reasons"), quarantine, batch_id)
+        batch.unpersist()
 
     return (read_sales_stream(spark, landing, max_files_per_trigger).writeStream
             .foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -72,23 +87,22 @@ def start_daily_revenue(spark: SparkSession, landing: str, checkpoint: str, tota
     """Running lines and revenue per order day; lines after the allowance go to ``late``.
 
     The aggregate is kept per order day (state bounded by the calendar) and
-    each micro-batch writes the days it changed; the newest row per day is
+    each micro-batch writes its own part of the days it changed; their sum is
     the running total.
     """
-    lines = star.sales_lines(read_sales_stream(spark, landing, max_files_per_trigger))
     close = F.timestamp_seconds(
         F.unix_date(F.date_add("order_date", REVENUE_CLOSE_DAYS)).cast("bigint") * 86400)
-    tagged = lines.withColumn("_on_time", F.col("received_at") < close)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def each_batch(delivered: DataFrame, batch_id: int) -> None:
+        fresh = _first_deliveries(delivered, batch_id, f"{checkpoint}-seen", "order_line_id")
+        batch = star.sales_lines(fresh).withColumn("_on_time", F.col("received_at") < close)
         _write_batch(batch.filter(~F.col("_on_time")).drop("_on_time"), late, batch_id)
         per_day = batch.filter("_on_time").groupBy("order_date").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("revenue"))
         _write_batch(per_day, totals, batch_id)
-        batch.unpersist()
+        fresh.unpersist()
 
-    return (tagged.writeStream.foreachBatch(each_batch)
+    return (read_sales_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -100,24 +114,22 @@ def daily_revenue_result(spark: SparkSession, totals: str) -> DataFrame:
 
 
 #: Events received more than this long after they happened are late.
-EVENT_LATENESS = "2 hours"
+EVENT_LATENESS_SECONDS = 2 * 3600
 
 
 def start_web_event_ingest(spark: SparkSession, landing: str, checkpoint: str, events: str,
                            late: str, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Stream web events: once per event_id, late events to a side table.
 
-    Deduplication keeps state per event_id only until the event-time
-    watermark passes it (``dropDuplicatesWithinWatermark``).
+    Late events are told apart in each batch, before anything could drop them.
     """
     raw = (spark.readStream.schema(WEB_EVENTS_SCHEMA)
            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
     lateness = F.unix_micros("received_at") - F.unix_micros("event_time")
-    tagged = raw.withColumn("_late", lateness > 2 * 3600 * 1_000_000) \
-        .withWatermark("event_time", EVENT_LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    tagged = raw.withColumn("_late", lateness > EVENT_LATENESS_SECONDS * 1_000_000)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def each_batch(delivered: DataFrame, batch_id: int) -> None:
+        batch = _first_deliveries(delivered, batch_id, f"{checkpoint}-seen", "event_id")
         _write_batch(batch.filter("_late").drop("_late"), late, batch_id)
         _write_batch(batch.filter(~F.col("_late")).drop("_late"), events, batch_id)
         batch.unpersist()
