@@ -2,12 +2,12 @@
 
 import pytest
 
-from tillwise.plans import customers, history, quality, rfm, sales, sources, web
+from tillwise.plans import customers, history, quality, rfm, sales, sources, trends, web
 
 from .compare import assert_same
 
 CASES = []
-for module in (rfm, sales, customers, web, quality, history, sources):
+for module in (rfm, sales, customers, web, quality, history, sources, trends):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_"):
             fn = name[:-4].lower()

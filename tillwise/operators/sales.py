@@ -75,11 +75,13 @@ CHANNEL_NAMES = {1: "Website", 2: "Mobile App", 3: "Retail Store"}
 def channel_performance(facts: DataFrame) -> DataFrame:
     """Sales figures and revenue share per channel key (null is a group)."""
     per = facts.groupBy("channel_key").agg(*_line_figures())
-    total = facts.groupBy().agg(F.sum("total_amount").alias("_all"))
-    names = F.create_map(*[F.lit(x) for kv in CHANNEL_NAMES.items() for x in kv])
+    every = Window.partitionBy()  # one row per channel
+    per = per.withColumn("_all", F.sum("total_revenue").over(every))
+    names = F.create_map(*[x for k, v in CHANNEL_NAMES.items()
+                           for x in (F.lit(k).cast("bigint"), F.lit(v))])
     share = F.round(F.try_divide(F.col("total_revenue") * 100, F.nullif(F.col("_all"), F.lit(0))), 2)
-    return per.crossJoin(F.broadcast(total)).select(
-        "channel_key", F.try_element_at(names, F.col("channel_key").cast("int")).alias("channel_name"),
+    return per.select(
+        "channel_key", F.try_element_at(names, F.col("channel_key")).alias("channel_name"),
         "total_orders", "total_revenue", "avg_order_value", "total_items_sold",
         share.cast("decimal(5,2)").alias("revenue_share"))
 

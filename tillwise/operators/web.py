@@ -18,7 +18,7 @@ def web_events_deduplicated(events: DataFrame) -> DataFrame:
 
 def known_customer_events(events: DataFrame) -> DataFrame:
     """Deduplicated events of identified customers, with key and lower-case type."""
-    return web_events_deduplicated(events).filter(has_digit("customer_id")).select(
+    return web_events_deduplicated(events.filter(has_digit("customer_id"))).select(
         id_to_key("customer_id").alias("customer_key"), "event_id", "event_time",
         F.lower("event_type").alias("event_type"), "time_on_page_sec")
 

@@ -41,13 +41,14 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
     unquoted ``null_token`` read as null, while ``""`` is empty text. With
     ``multi_line`` quoted newlines are allowed; each file is then read by one
     task, and many files read in parallel. A missing path raises an error
-    naming it.
+    naming it, and so does a header that differs from the schema. A quoted
+    ``null_token`` also reads as null; the reader can't tell it apart.
     """
     return (spark.read.schema(schema)
             .option("header", True).option("sep", sep).option("encoding", encoding)
             .option("quote", '"').option("escape", '"').option("nullValue", null_token)
             .option("multiLine", multi_line).option("mode", "FAILFAST")
-            .option("timestampFormat", ISO_TIMESTAMP)
+            .option("timestampFormat", ISO_TIMESTAMP).option("enforceSchema", False)
             .csv(path))
 
 
@@ -56,26 +57,30 @@ def read_json_documents(spark: SparkSession, path: str | list[str], schema: T.St
     """Read whole JSON documents into one row per record.
 
     A root array gives a row per element; an object holding ``record_path``
-    gives that member's records; any other object is one record. A document
-    whose root is a scalar fails the job with an error naming its file.
-    Each document is parsed by one task; documents are read in parallel.
+    gives that member's records, or its one record if it is an object; any
+    other object is one record. A document that is cut off, or whose root is a
+    scalar, fails the job with an error naming its file; an empty file has no
+    records. Each document is
+    parsed by one task; documents are read in parallel.
     """
     docs = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("_file"), F.trim("value").alias("_doc"))
-    array_schema = T.ArrayType(schema)
-    wrapper = T.StructType([T.StructField(record_path, array_schema)] + list(schema.fields))
     opts = {"timestampFormat": ISO_TIMESTAMP}
-    first = F.substring("_doc", 1, 1)
-    as_object = F.from_json("_doc", wrapper, opts)
-    records = (F.when(first == "[", F.from_json("_doc", array_schema, opts))
-               .when((first == "{") & F.get_json_object("_doc", f"$.{record_path}").isNotNull(),
-                     as_object[record_path])
-               .when(first == "{", F.array(F.struct(*[as_object[f.name].alias(f.name)
-                                                      for f in schema.fields])))
-               .otherwise(F.raise_error(F.concat(
-                   F.lit("JSON document is not an object or array of records: "),
-                   F.col("_file")))))
-    return docs.select(F.explode(records).alias("_r")).select("_r.*")
+    listed = lambda text: F.from_json(text, T.ArrayType(schema), opts)
+    one = lambda text: F.array(F.from_json(text, schema, opts))
+    wrapper = T.StructType([T.StructField(record_path, T.ArrayType(schema))])
+    member = F.get_json_object("_doc", f"$.{record_path}")
+    # Both functions read the document to its end and give null if it has none.
+    is_array = F.json_array_length("_doc").isNotNull()
+    is_object = F.json_object_keys("_doc").isNotNull()
+    records = (F.when(is_array, listed(F.col("_doc")))
+               .when(is_object & member.startswith("{"), one(member))
+               .when(is_object & member.isNotNull(),
+                     F.from_json("_doc", wrapper, opts)[record_path])
+               .when(is_object, one(F.col("_doc"))))
+    fault = F.raise_error(F.concat(
+        F.lit("JSON document is not a whole object or array of records: "), F.col("_file")))
+    return docs.select(F.explode(F.coalesce(records, fault)).alias("_r")).select("_r.*")
 
 
 def source_manifest(spark: SparkSession, folder: str, expected: list[str]) -> DataFrame:
