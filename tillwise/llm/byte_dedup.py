@@ -8,7 +8,7 @@ the strings that share the run brings equal windows next to each other.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,19 +67,37 @@ def _travelling(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.Re
                       [data[a:b] for a, b in zip(begin.tolist(), end.tolist())])
 
 
-def _may_repeat(strings: list[tuple[bytes, int]]) -> list[int]:
-    """Strings with a side of their run that another one has too.
+def _common(a: bytes, b: bytes) -> int:
+    """How many bytes two strings share from their start on."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
-    A window that holds the run has at least half of its other bytes on one
-    side of it, so strings that differ on both sides share no window.
+
+def _longest_common(parts: list[bytes]) -> list[int]:
+    """The longest start that each string shares with any other one."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    longest = [0] * len(parts)
+    for i, j in zip(order, order[1:]):  # in sorted order, a neighbour shares most
+        n = _common(parts[i], parts[j])
+        longest[i], longest[j] = max(longest[i], n), max(longest[j], n)
+    return longest
+
+
+def _shared_parts(strings: list[tuple[bytes, int]]) -> list[tuple[int, int]]:
+    """Where windows of each string can be that another string has too.
+
+    Equal windows hold the run at the same place, so they lie within what two
+    strings share to its left and to its right.
     """
-    half = (WINDOW - RUN) // 2
-    right = [s[at:at + RUN + half] for s, at in strings]
-    left = [s[max(0, at - half):at + RUN] for s, at in strings]
-    many_right, many_left = Counter(right), Counter(left)
-    return [k for k in range(len(strings))
-            if len(right[k]) == RUN + half and many_right[right[k]] > 1
-            or len(left[k]) == RUN + half and many_left[left[k]] > 1]
+    right = _longest_common([s[at:] for s, at in strings])
+    left = _longest_common([s[:at][::-1] for s, at in strings])
+    return [(at - before, at + after) for (_, at), before, after in zip(strings, left, right)]
 
 
 def repeated_starts(strings: list[bytes]) -> list[set[int]]:
@@ -118,11 +136,20 @@ def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
         for k in group:
             copies[strings[k], place[k]].append(k)
         distinct = list(copies)
-        some = _may_repeat(distinct) if len(distinct) > 1 else []
-        starts = dict(zip(some, repeated_starts([distinct[k][0] for k in some]))) if some else {}
+        parts = _shared_parts(distinct)
+        same = defaultdict(list)  # parts whose surroundings alone differ
+        for d, (a, b) in enumerate(parts):
+            if b - a >= WINDOW:
+                same[distinct[d][0][a:b]].append(d)
+        starts = {}
+        for members, found in zip(same.values(), repeated_starts(list(same)) if same else []):
+            for d in members:
+                a, b = parts[d]
+                starts[d] = range(a, b - WINDOW + 1) if len(members) > 1 else sorted(
+                    a + i for i in found)
         for d, string in enumerate(distinct):
             n = len(string[0]) - WINDOW + 1
-            hits = range(n) if len(copies[string]) > 1 else sorted(starts.get(d, ()))
+            hits = range(n) if len(copies[string]) > 1 else starts.get(d, ())
             first = None
             for i, hit in enumerate(hits):
                 first = hit if first is None else first
