@@ -14,8 +14,8 @@ from .sql_fragments import SALES_LINES_CTE, customer_date_sql, half_up_mean_sql,
 
 
 def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer spend, mean line amount, lines, items, distinct orders, flat CLV."""
-    return ops.customer_metrics(fact_sales_build(spark, folder))
+    """Store and return each customer's spend, mean line amount, lines, items, orders, flat CLV."""
+    return tables.stored(ops.customer_metrics(fact_sales_build(spark, folder)), "customer_metrics")
 
 
 def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     events = tables.read_table(spark, folder, "web_events")
     return ops.customer_360(
         tables.latest_customers(spark, folder),
-        customer_metrics(spark, folder),
+        ops.customer_metrics(fact_sales_build(spark, folder)),
         rfm_plans.rfm_customer_segments(spark, folder),
         web.customer_behavior_daily(events),
         web.last_event_times(events))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import star
+from ..session import new_work_folder
+from ..sources import sinks
 
 RAW_TABLES = ["order_lines", "customer_feed", "product_catalog", "web_events",
               "api_responses", "holidays"]
@@ -23,3 +25,13 @@ def sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """One customer row per key: the latest feed record."""
     return star.latest_customers(read_table(spark, folder, "customer_feed"))
+
+
+def stored(df: DataFrame, name: str, store: str | None = None) -> DataFrame:
+    """Append ``df`` to the table ``name`` under ``store`` and read the table back.
+
+    Without a ``store``, a new one is made in the shared working folder.
+    """
+    path = f"{store or new_work_folder(df.sparkSession, 'warehouse')}/{name}"
+    sinks.write_table(df, path)
+    return df.sparkSession.read.parquet(path)

@@ -20,8 +20,9 @@ def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_behavior_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily customer-behaviour fact."""
-    return ops.customer_behavior_daily(tables.read_table(spark, folder, "web_events"))
+    """Store and return the daily customer-behaviour fact."""
+    return tables.stored(ops.customer_behavior_daily(
+        tables.read_table(spark, folder, "web_events")), "fact_customer_behavior")
 
 
 # ---------------------------------------------------------------------------
