@@ -253,3 +253,43 @@ def test_models_take_odd_and_empty_tables(spark, docs, empty):
         scores = toxicity.score(table, toxicity.fit(table, labels)).select("score").collect()
         assert len(scores) == table.count() and all(0 <= r[0] <= 1 for r in scores)
         assert quality.classify(table, labels.where("quality = 1")).count() == table.count()
+
+
+def test_perplexity_equals_a_plain_computation(spark, docs, rows):
+    trusted = docs.where("doc_id % 2 = 0")
+    model = quality.train_bytes(trusted)
+    assert np.allclose((2.0 ** model.astype(float)).reshape(-1, 256)[::97].sum(1), 1, atol=0.01)
+    words, left = quality.train_words(trusted, model)
+    got = found(quality.perplexities(docs, model, words, left), "perplexity")
+
+    def spelling(data, a, b):
+        return sum(float(model[data[k - 2] << 16 | data[k - 1] << 8 | data[k]])
+                   for k in range(a, b))
+
+    def grams(text):  # (two bytes before, word and closing byte), and where it lies
+        data = b"\n\n" + text.encode() + b"\n"
+        return data, [((data[m.start() - 2:m.start()], data[m.start():m.end() + 1]), m)
+                      for m in WORD.finditer(data)]
+
+    counts = Counter(g for k, t, *_ in rows if k % 2 == 0 for g, _ in grams(t or "")[1])
+    n = Counter(counts.values())
+    y = n[1] / (n[1] + 2 * n[2])
+    cut = [min(k, max(0.1, k - (k + 1) * y * n[k + 1] / n[k])) for k in (1, 2, 3)]
+    total, lost = Counter(), Counter()
+    for (context, _), c in counts.items():
+        total[context] += c
+        lost[context] += cut[min(c, 3) - 1]
+    for k, t, *_ in rows:
+        if not t:
+            assert got[k] == (None,)
+            continue
+        data, units = grams(t)
+        bits = spelling(data, 2, len(data))
+        for gram, m in units:
+            if total[gram[0]]:
+                spelt = spelling(data, m.start(), m.end() + 1)
+                c, seen = counts[gram], total[gram[0]]
+                share = (c - cut[min(c, 3) - 1]) / seen if c else 0
+                rest = np.log2(lost[gram[0]] / seen) + spelt
+                bits += (np.log2(share + 2.0 ** rest) if c else rest) - spelt
+        assert got[k][0] == pytest.approx(2 ** (-bits / (len(data) - 2)), rel=1e-3)

@@ -30,6 +30,26 @@ def unbundle(data: bytes) -> tuple[np.ndarray, list[bytes | None]]:
                       for size, end in zip(head[k].tolist(), ends.tolist())]
 
 
+def pack(*columns: np.ndarray) -> bytes:
+    """Compress integer columns byte place by byte place, so small numbers cost little."""
+    planes = [np.asarray(c).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+              for c in columns]
+    sizes = np.array([len(columns), *map(len, columns)], "<i8").tobytes()
+    return zstandard.ZstdCompressor(1).compress(sizes + b"".join(planes))
+
+
+def unpack(data: bytes) -> list[np.ndarray]:
+    """The columns that :func:`pack` was given."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    count = int(data[:8].view("<i8")[0])
+    at, columns = 8 * (count + 1), []
+    for size in data[8:at].view("<i8").tolist():
+        planes = data[at:at + 8 * size].reshape(8, size)
+        columns.append(np.ascontiguousarray(planes.T).view("<i8").ravel())
+        at += 8 * size
+    return columns
+
+
 def by_cell(key: np.ndarray, cells: int, numbers: np.ndarray,
             strings: list[bytes | None]) -> pa.RecordBatch:
     """One bundle (columns cell, bundle) for each cell that the keys fall into."""

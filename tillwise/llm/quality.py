@@ -1,57 +1,71 @@
-"""Quality by perplexity under a Kneser-Ney model of trusted text.
+"""Quality by perplexity under an interpolated Kneser-Ney model of trusted text.
 
-The model predicts each UTF-8 byte from the two before it. Its counts come
-from all trusted text; there are at most 256^3 of them, so the finished model
-has a fixed size however large the corpus is.
+The model's longest grams are whole words: it predicts a word and the byte that
+ends it from the two bytes before it. What a word's discounted count leaves
+goes to the word's spelling, each byte predicted from the two before it. The
+byte counts have a fixed bound (256^3) and are broadcast. The word counts grow
+with the corpus. They stay in shards, and the words of the documents are
+joined with them there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fixed
+from .bundles import pack, unpack
 from .encoding import portions
+from .words import Words, mix
 
 #: Share of a language's trusted documents that the threshold lets pass.
 KEEP = 0.99
+#: One in so many trusted documents sets thresholds and isn't trained on.
+HELD_OUT = 5
+#: Bytes of text whose words are looked up together.
+PORTION = 8_000_000
 
+_MODEL, _LOOKUP, _SPELT = 0, 1, 2
+_SHARD_SCHEMA = ("cell bigint, kind int, pack binary, doc_id bigint, lang string, bits double, "
+                 "size bigint")
 
-def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Three-byte numbers of all texts, and the number of bytes in each text.
 
-    Two line feeds stand before each text, so every byte has a context.
-    """
-    parts = [b"\n\n" + t.encode() for t in texts]
-    data = np.frombuffer(b"".join(parts), np.uint8).astype(np.int32)
-    sizes = np.array([len(p) for p in parts])
-    starts = np.cumsum(sizes) - sizes
-    grams = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    inside = np.ones(len(data), bool)
-    inside[starts] = inside[starts + 1] = False
-    return grams[inside[2:]], sizes - 2
+def _framed(texts: list[str]) -> list[bytes]:
+    """Texts with a line feed in front; :class:`Words` adds one behind each."""
+    return [b"\n" + t.encode() for t in texts]
+
+
+def _trigrams(data: bytes) -> np.ndarray:
+    """Each byte and the two before it as one number, from the second byte on."""
+    raw = np.frombuffer(b"\n" + data, np.uint8).astype(np.int32)
+    return (raw[:-2] << 16) | (raw[1:-1] << 8) | raw[2:]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The trigram counts of a task, summed before they are shuffled."""
     gram, total = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for _, texts in portions(batches):
-        more, n = np.unique(_trigrams(texts)[0], return_counts=True)
+        framed = _framed(texts)
+        starts = np.cumsum([len(t) + 1 for t in framed])[:-1]
+        grams = np.delete(_trigrams(b"\n".join([*framed, b""])), starts - 1)
+        more, n = np.unique(grams, return_counts=True)
         gram, at = np.unique(np.concatenate([gram, more]), return_inverse=True)
         total = np.bincount(at, np.concatenate([total, n])).astype(np.int64)
     yield pa.record_batch([pa.array(gram, pa.int64()), pa.array(total)], ["gram", "n"])
 
 
-def _smoothed(counts: DataFrame, context: str) -> DataFrame:
+def _smoothed(counts: DataFrame, context: Column) -> tuple[DataFrame, DataFrame]:
     """Modified Kneser-Ney: discounted share of each gram and its context's rest.
 
     ``counts`` has gram and n. Grams seen once, twice and more often lose
     discounts that follow from how many grams were seen one to four times.
-    What a context loses goes to the next lower order (``rest``).
+    What a context loses goes to the next lower order (``rest``). Returns the
+    grams and the contexts, of which there are at most 256^2.
     """
     seen = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in range(1, 5)])
     n = [float(x) for x in seen.first()]
@@ -60,20 +74,20 @@ def _smoothed(counts: DataFrame, context: str) -> DataFrame:
     cut = [min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) if n[k - 1] else 0.5 * k
            for k in (1, 2, 3)]
     discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    kept = counts.withColumn("context", F.expr(context)).withColumn("cut", F.least(discount, "n"))
-    totals = kept.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("lost"))
-    return kept.join(totals, "context").select(
-        "gram", "context", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"),
-        (F.col("lost") / F.col("total")).alias("rest"))
+    kept = counts.withColumn("context", context).withColumn("cut", F.least(discount, "n"))
+    contexts = fixed(kept.groupBy("context").agg(F.sum("n").alias("total"),
+                                                 F.sum("cut").alias("lost"))
+                     .select("context", "total", (F.col("lost") / F.col("total")).alias("rest")))
+    return kept.join(F.broadcast(contexts), "context").withColumn(
+        "share", (F.col("n") - F.col("cut")) / F.col("total")), contexts
 
 
-def train(trusted: DataFrame) -> np.ndarray:
+def train_bytes(trusted: DataFrame) -> np.ndarray:
     """Log2 probability of each byte after two others, for all 256^3 trigrams.
 
     Trigram counts of all trusted text are summed in shards. The lower orders
-    use continuation counts: in how many contexts a gram was seen. Joins of
-    the counts with their contexts' totals give the discounted shares; only
-    those, one row for each trigram at most, reach the driver.
+    use continuation counts: in how many contexts a gram was seen. Only the
+    discounted shares, one row for each trigram at most, reach the driver.
     """
     text = F.col("text").cast("string").alias("text")
     three = fixed(trusted.select(text).mapInArrow(_counted, "gram bigint, n bigint")
@@ -83,7 +97,8 @@ def train(trusted: DataFrame) -> np.ndarray:
     one = two.groupBy((F.col("gram") % 256).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
     chance = np.full(256, 1 / 256)
     for order, counts in enumerate((one, two, three), 1):
-        rows = _smoothed(counts, "gram div 256" if order > 1 else "0L").toPandas()
+        grams, _ = _smoothed(counts, F.expr("gram div 256") if order > 1 else F.lit(0))
+        rows = grams.select("gram", "context", "share", "rest").toPandas()
         share = np.zeros(256 ** order, np.float32)
         rest = np.ones(256 ** (order - 1), np.float32)  # an unseen context leaves all
         share[rows["gram"]] = rows["share"]
@@ -93,41 +108,188 @@ def train(trusted: DataFrame) -> np.ndarray:
     return np.log2(chance, out=chance).astype(np.float16)
 
 
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Add ``perplexity`` per byte of each whole text; null for an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 32 MB at any corpus size
+class _Spelt:
+    """The words of some texts as grams, and what their spelling costs.
+
+    A gram holds 40 bits of the hash of a word and its closing byte, then the
+    two bytes before the word.
+    """
+
+    def __init__(self, texts: list[str], model: np.ndarray):
+        words = Words(_framed(texts))
+        raw = np.frombuffer(words.data, np.uint8).astype(np.int64)
+        sums = np.concatenate([[0.0], np.cumsum(model[_trigrams(words.data)], dtype=np.float64)])
+        first, last = words.starts, words.ends
+        before = np.where(first > 1, raw[first - 2], 10)  # a line feed opens the first text
+        self.context = (before << 8) | raw[first - 1]
+        closed = mix(words.hashes * np.uint64(257) + raw[last].astype(np.uint64))
+        self.gram = ((closed >> np.uint64(24)).astype(np.int64) << 16) | self.context
+        self.spelling = sums[last] - sums[first - 1]
+        self.text = words.text
+        starts = words.text_starts
+        self.bits = sums[starts[1:] - 1] - sums[starts[:-1]]  # of each whole text
+        self.sizes = np.diff(starts) - 1  # with the line feed that ends a text
+
+
+def train_words(trusted: DataFrame, model: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Count the words of all trusted text and smooth the counts.
+
+    Returns one row for each gram with ``gain``, the bits that knowing the
+    word saves over spelling it, and the log2 of what each of the 256^2
+    contexts leaves to spelling.
+    """
+    shared = trusted.sparkSession.sparkContext.broadcast(model)  # 32 MB at any corpus size
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in portions(batches, PORTION):
+            spelt = _Spelt(texts, shared.value)
+            gram, at, n = np.unique(spelt.gram, return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(gram), pa.array(n.astype(np.int64)), pa.array(
+                spelt.spelling[at].astype(np.float32))], ["gram", "n", "spelling"])
+
+    counts = fixed(trusted.select(F.col("text").cast("string").alias("text")).mapInArrow(
+        counted, "gram bigint, n bigint, spelling float").groupBy("gram").agg(
+        F.sum("n").alias("n"), F.min("spelling").alias("spelling")))
+    grams, contexts = _smoothed(counts, F.col("gram") % 65536)
+    spelt = F.log2("rest") + F.col("spelling")
+    gain = F.log2(F.col("share") + F.pow(F.lit(2.0), spelt)) - spelt
+    left = np.zeros(65536)
+    rows = contexts.toPandas()
+    left[rows["context"].to_numpy(np.int64)] = np.log2(rows["rest"].to_numpy(np.float64))
+    return grams.select("gram", gain.cast("float").alias("gain")), left
+
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in portions(batches):
-            grams, sizes = _trigrams(texts)
-            sums = np.concatenate([[0.0], np.cumsum(shared.value[grams], dtype=np.float64)])
-            ends = np.cumsum(sizes)
-            mean = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("lang"),
-                                   pa.array(2 ** -mean, mask=sizes == 0)],
-                                  ["doc_id", "lang", "perplexity"])
+def _shards(grams: int) -> int:
+    """Shards for a table of grams: more tasks as it grows, and none over 20 million grams.
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"),
-                       F.col("text").cast("string")).mapInArrow(
-        scored, "doc_id bigint, lang string, perplexity double")
+    A document meets each shard once, so their number grows with the square
+    root while shards fit into memory.
+    """
+    return max(1, math.ceil(math.sqrt(grams / 50_000)), math.ceil(grams / 20_000_000))
+
+
+def _sharded_model(cells: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram, gain = batch.column("gram").to_numpy(), batch.column("gain").to_numpy()
+            cell = (gram >> 16) % cells
+            for c in np.unique(cell).tolist():
+                mine = np.flatnonzero(cell == c)
+                mine = mine[np.argsort(gram[mine])]
+                yield _shard_rows(c, _MODEL, pack(np.diff(gram[mine], prepend=0),
+                                                  gain[mine].view(np.int32)))
+    return cut
+
+
+def _shard_rows(cell: int, kind: int, data: bytes) -> pa.RecordBatch:
+    nothing = [pa.nulls(1, t) for t in (pa.int64(), pa.string(), pa.float64(), pa.int64())]
+    return pa.record_batch([pa.array([cell], pa.int64()), pa.array([kind], pa.int32()),
+                            pa.array([data], pa.binary()), *nothing],
+                           ["cell", "kind", "pack", "doc_id", "lang", "bits", "size"])
+
+
+def _lookups(shared, left: np.ndarray, cells: int):
+    """Spell every text, and ask each shard for the gains of its words."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in portions(batches, PORTION):
+            spelt, count = _Spelt(texts, shared.value), len(texts)
+            bits = spelt.bits + np.bincount(spelt.text, left[spelt.context], count)
+            empty = np.array([not t for t in texts])
+            yield pa.record_batch(
+                [pa.array(np.arange(count) % cells), pa.array(np.full(count, _SPELT, np.int32)),
+                 pa.nulls(count, pa.binary()), batch.column("doc_id"), batch.column("lang"),
+                 pa.array(np.where(empty, 0.0, bits)), pa.array(np.where(empty, 0, spelt.sizes))],
+                ["cell", "kind", "pack", "doc_id", "lang", "bits", "size"])
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
+            known = np.array(batch.column("doc_id").is_valid())
+            cell = (spelt.gram >> 16) % cells
+            for c in np.unique(cell).tolist():
+                mine = np.flatnonzero(cell == c)
+                mine = mine[np.argsort(spelt.gram[mine], kind="stable")]  # texts stay in order
+                gram, first, n = np.unique(spelt.gram[mine], return_index=True,
+                                           return_counts=True)
+                text = spelt.text[mine]
+                step = np.diff(text, prepend=0)
+                step[first] = text[first]
+                yield _shard_rows(c, _LOOKUP, pack(np.diff(gram, prepend=0), n, step,
+                                                   np.diff(ids, prepend=0), known))
+    return ask
+
+
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join lookups with their shard; its grams come first, then one lookup at a time."""
+    names = ["doc_id", "lang", "bits", "size"]
+    shard, parts, grams, gains = None, [], np.zeros(0, np.int64), np.zeros(0, np.float32)
+    for batch in batches:
+        kinds = batch.column("kind").to_numpy()
+        yield batch.take(pa.array(np.flatnonzero(kinds == _SPELT))).select(names)
+        for at in np.flatnonzero(kinds != _SPELT).tolist():
+            columns = unpack(batch.column("pack")[at].as_py())
+            if batch.column("cell")[at].as_py() != shard:
+                shard, parts = batch.column("cell")[at].as_py(), []
+                grams, gains = np.zeros(0, np.int64), np.zeros(0, np.float32)
+            if kinds[at] == _MODEL:
+                parts.append((np.cumsum(columns[0]), columns[1].astype(np.int32).view(np.float32)))
+                continue
+            if parts:
+                grams, gains = (np.concatenate(c) for c in zip(*parts))
+                order, parts = np.argsort(grams), []
+                grams, gains = grams[order], gains[order]
+            if not len(grams):
+                continue
+            gram, n, step, ids, known = columns
+            gram, ids = np.cumsum(gram), np.cumsum(ids)
+            place = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
+            gain = np.where(grams[place] == gram, gains[place], 0)
+            total = np.cumsum(step)
+            first = np.cumsum(n) - n
+            text = total - np.repeat(total[first] - step[first], n)
+            bits = np.bincount(text, np.repeat(gain, n), len(ids))
+            some = np.flatnonzero(bits)
+            yield pa.record_batch(
+                [pa.array(ids[some], mask=known[some] == 0), pa.nulls(len(some), pa.string()),
+                 pa.array(bits[some]), pa.array(np.zeros(len(some), np.int64))], names)
+
+
+def perplexities(docs: DataFrame, model: np.ndarray, words: DataFrame,
+                 left: np.ndarray) -> DataFrame:
+    """Perplexity per byte of each whole text; null for an empty one.
+
+    Rows that share a doc_id, null included, are scored as one document.
+    """
+    words = fixed(words)
+    cells = _shards(words.count())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    asked = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"),
+                        F.col("text").cast("string")).mapInArrow(
+        _lookups(shared, left, cells), _SHARD_SCHEMA)
+    answers = words.mapInArrow(_sharded_model(cells), _SHARD_SCHEMA).unionByName(asked) \
+        .repartitionById(cells, F.col("cell").cast("int")).sortWithinPartitions("cell", "kind") \
+        .mapInArrow(_answered, "doc_id bigint, lang string, bits double, size bigint")
+    mean = F.try_divide(F.sum("bits"), F.sum("size"))
+    return answers.groupBy("doc_id").agg(F.min("lang").alias("lang"),
+                                         F.pow(F.lit(2.0), -mean).alias("perplexity"))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, keep: float = KEEP) -> DataFrame:
     """Keep documents that read like the trusted ones of their language.
 
-    ``trusted_ids`` holds the doc_ids of trusted documents. A language's
-    threshold is the ``keep`` quantile of its trusted documents' perplexity; a
-    language without any takes the quantile over all. Returns doc_id, lang,
-    perplexity, threshold and kept. An empty or null text isn't kept. Without
-    trusted text there is no threshold, and all other documents are kept.
+    ``trusted_ids`` holds the doc_ids of trusted documents. One in
+    :data:`HELD_OUT` of them isn't trained on. A language's threshold is the
+    ``keep`` quantile of the perplexity of those; a language without any takes
+    the quantile over all. Returns doc_id, lang, perplexity, threshold and
+    kept, one row for each doc_id. An empty or null text isn't kept. Without
+    such trusted text there is no threshold, and all other documents are kept.
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    model = train(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
-    scores = fixed(perplexities(docs, model))
-    trusted = scores.join(ids, "doc_id", "left_semi")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
+    trusted = docs.select("doc_id", "text").join(ids.where(~held_out), "doc_id", "left_semi")
+    model = train_bytes(trusted)
+    scores = fixed(perplexities(docs, model, *train_words(trusted, model)))
+    judges = scores.join(ids.where(held_out), "doc_id", "left_semi")
     quantile = F.percentile_approx("perplexity", keep, 10_000)
-    by_language = trusted.groupBy("lang").agg(quantile.alias("own"))
-    overall = trusted.agg(quantile.alias("all"))
+    by_language = judges.groupBy("lang").agg(quantile.alias("own"))
+    overall = judges.agg(quantile.alias("all"))
     near = scores.join(by_language, scores["lang"].eqNullSafe(by_language["lang"]), "left").drop(
         by_language["lang"]).crossJoin(F.broadcast(overall))  # one row
     limit = F.coalesce("own", "all")
