@@ -67,3 +67,10 @@ def fixed(df: DataFrame) -> DataFrame:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tillwise-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`fixed`, as compressed columns; for large tables."""
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
