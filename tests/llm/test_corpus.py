@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 
 from tillwise.llm import (byte_dedup, components, embedding_dedup, encoding, exact_dedup,
-                          ngram_join, packing, pieces, quality, substring_dedup, token_files,
+                          joins, ngram_join, packing, pieces, quality, substring_dedup, token_files,
                           toxicity)
 from tillwise.llm.suffix_array import suffix_array
 
@@ -257,9 +257,13 @@ def test_models_take_odd_and_empty_tables(spark, docs, empty):
 
 def test_perplexity_equals_a_plain_computation(spark, docs, rows):
     trusted = docs.where("doc_id % 2 = 0")
-    model = quality.train_bytes(trusted)
+    ids = trusted.select("doc_id").where("doc_id % 5 > 0")
+    assert found(joins.only_with(docs, ids, "doc_id"), "text") == {
+        k: (t,) for k, t, *_ in rows if k % 2 == 0 and k % 5}
+    counted = quality.count_grams(trusted)
+    model = quality.train_bytes(counted)
     assert np.allclose((2.0 ** model.astype(float)).reshape(-1, 256)[::97].sum(1), 1, atol=0.01)
-    words, left = quality.train_words(trusted, model)
+    words, left = quality.train_words(counted)
     got = found(quality.perplexities(docs, model, words, left), "perplexity")
 
     def spelling(data, a, b):

@@ -20,3 +20,19 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str) -> DataFram
     heavy = F.broadcast(facts.orderBy(F.col(weight).desc(), F.col(key)).limit(HEAVY_KEYS))
     light = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
     return rows.join(heavy, key).unionByName(light.join(facts, key))
+
+
+def only_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is among ``keys``, moving few of the others.
+
+    A bitmap of the keys' hashes, 8 MB at most, is broadcast and drops most
+    other rows where they lie. An exact join of what is left follows.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(1 << 26))
+    bits = keys.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    near = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("_bucket")).where(
+        F.getbit(byte.cast("bigint"), (at % 8).cast("int")) == 1)
+    return near.select(*rows.columns).join(keys.select(key), key, "left_semi")

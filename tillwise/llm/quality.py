@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fixed
+from ..session import fixed, stored
 from .bundles import pack, unpack
 from .encoding import portions
+from .joins import only_with
 from .words import Words, mix
 
 #: Share of a language's trusted documents that the threshold lets pass.
@@ -40,6 +41,16 @@ def _framed(texts: list[str]) -> list[bytes]:
     return [b"\n" + t.encode() for t in texts]
 
 
+def _word_grams(words: Words) -> np.ndarray:
+    """Each word as a number: 40 bits of the hash of the word and the byte that
+    ends it, then the two bytes before it."""
+    raw = np.frombuffer(words.data, np.uint8).astype(np.int64)
+    before = np.where(words.starts > 1, raw[words.starts - 2], 10)  # a line feed opens all
+    closed = mix(words.hashes * np.uint64(257) + raw[words.ends].astype(np.uint64))
+    return ((closed >> np.uint64(24)).astype(np.int64) << 16) | (before << 8) | raw[
+        words.starts - 1]
+
+
 def _trigrams(data: bytes) -> np.ndarray:
     """Each byte and the two before it as one number, from the second byte on."""
     raw = np.frombuffer(b"\n" + data, np.uint8).astype(np.int32)
@@ -47,16 +58,26 @@ def _trigrams(data: bytes) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The trigram counts of a task, summed before they are shuffled."""
-    gram, total = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for _, texts in portions(batches):
-        framed = _framed(texts)
-        starts = np.cumsum([len(t) + 1 for t in framed])[:-1]
-        grams = np.delete(_trigrams(b"\n".join([*framed, b""])), starts - 1)
+    """Counts of words and of byte trigrams, summed before they are shuffled.
+
+    A word's gram isn't negative; trigram t stands as -1 - t.
+    """
+    bytes_seen = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for _, texts in portions(batches, PORTION):
+        words = Words(_framed(texts))
+        grams = np.delete(_trigrams(words.data), words.text_starts[1:-1] - 1)
         more, n = np.unique(grams, return_counts=True)
-        gram, at = np.unique(np.concatenate([gram, more]), return_inverse=True)
-        total = np.bincount(at, np.concatenate([total, n])).astype(np.int64)
-    yield pa.record_batch([pa.array(gram, pa.int64()), pa.array(total)], ["gram", "n"])
+        gram, at = np.unique(np.concatenate([bytes_seen[0], more]), return_inverse=True)
+        bytes_seen = gram, np.bincount(at, np.concatenate([bytes_seen[1], n])).astype(np.int64)
+        gram, n = np.unique(_word_grams(words), return_counts=True)
+        yield pa.record_batch([pa.array(gram), pa.array(n.astype(np.int64))], ["gram", "n"])
+    yield pa.record_batch([pa.array(-1 - bytes_seen[0]), pa.array(bytes_seen[1])], ["gram", "n"])
+
+
+def count_grams(trusted: DataFrame) -> DataFrame:
+    """How often each word and each byte trigram occurs in all trusted text."""
+    return stored(trusted.select(F.col("text").cast("string").alias("text")).mapInArrow(
+        _counted, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
 
 
 def _smoothed(counts: DataFrame, context: Column) -> tuple[DataFrame, DataFrame]:
@@ -82,16 +103,14 @@ def _smoothed(counts: DataFrame, context: Column) -> tuple[DataFrame, DataFrame]
         "share", (F.col("n") - F.col("cut")) / F.col("total")), contexts
 
 
-def train_bytes(trusted: DataFrame) -> np.ndarray:
+def train_bytes(counts: DataFrame) -> np.ndarray:
     """Log2 probability of each byte after two others, for all 256^3 trigrams.
 
-    Trigram counts of all trusted text are summed in shards. The lower orders
-    use continuation counts: in how many contexts a gram was seen. Only the
-    discounted shares, one row for each trigram at most, reach the driver.
+    The lower orders use continuation counts: in how many contexts a gram was
+    seen. Only the discounted shares, one row for each trigram at most, reach
+    the driver.
     """
-    text = F.col("text").cast("string").alias("text")
-    three = fixed(trusted.select(text).mapInArrow(_counted, "gram bigint, n bigint")
-                  .groupBy("gram").agg(F.sum("n").alias("n")))
+    three = fixed(counts.where("gram < 0").select((-1 - F.col("gram")).alias("gram"), "n"))
     two = fixed(three.groupBy((F.col("gram") % 65536).alias("gram")).agg(
         F.count(F.lit(1)).alias("n")))
     one = two.groupBy((F.col("gram") % 256).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
@@ -108,55 +127,16 @@ def train_bytes(trusted: DataFrame) -> np.ndarray:
     return np.log2(chance, out=chance).astype(np.float16)
 
 
-class _Spelt:
-    """The words of some texts as grams, and what their spelling costs.
+def train_words(counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The discounted share of each word after the two bytes before it.
 
-    A gram holds 40 bits of the hash of a word and its closing byte, then the
-    two bytes before the word.
-    """
-
-    def __init__(self, texts: list[str], model: np.ndarray):
-        words = Words(_framed(texts))
-        raw = np.frombuffer(words.data, np.uint8).astype(np.int64)
-        sums = np.concatenate([[0.0], np.cumsum(model[_trigrams(words.data)], dtype=np.float64)])
-        first, last = words.starts, words.ends
-        before = np.where(first > 1, raw[first - 2], 10)  # a line feed opens the first text
-        self.context = (before << 8) | raw[first - 1]
-        closed = mix(words.hashes * np.uint64(257) + raw[last].astype(np.uint64))
-        self.gram = ((closed >> np.uint64(24)).astype(np.int64) << 16) | self.context
-        self.spelling = sums[last] - sums[first - 1]
-        self.text = words.text
-        starts = words.text_starts
-        self.bits = sums[starts[1:] - 1] - sums[starts[:-1]]  # of each whole text
-        self.sizes = np.diff(starts) - 1  # with the line feed that ends a text
-
-
-def train_words(trusted: DataFrame, model: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Count the words of all trusted text and smooth the counts.
-
-    Returns one row for each gram with ``gain``, the bits that knowing the
-    word saves over spelling it, and the log2 of what each of the 256^2
-    contexts leaves to spelling.
+    Also returns the log2 of what each of the 256^2 contexts leaves to spelling.
     """
-    shared = trusted.sparkSession.sparkContext.broadcast(model)  # 32 MB at any corpus size
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in portions(batches, PORTION):
-            spelt = _Spelt(texts, shared.value)
-            gram, at, n = np.unique(spelt.gram, return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(gram), pa.array(n.astype(np.int64)), pa.array(
-                spelt.spelling[at].astype(np.float32))], ["gram", "n", "spelling"])
-
-    counts = fixed(trusted.select(F.col("text").cast("string").alias("text")).mapInArrow(
-        counted, "gram bigint, n bigint, spelling float").groupBy("gram").agg(
-        F.sum("n").alias("n"), F.min("spelling").alias("spelling")))
-    grams, contexts = _smoothed(counts, F.col("gram") % 65536)
-    spelt = F.log2("rest") + F.col("spelling")
-    gain = F.log2(F.col("share") + F.pow(F.lit(2.0), spelt)) - spelt
+    grams, contexts = _smoothed(counts.where("gram >= 0"), F.col("gram") % 65536)
     left = np.zeros(65536)
     rows = contexts.toPandas()
     left[rows["context"].to_numpy(np.int64)] = np.log2(rows["rest"].to_numpy(np.float64))
-    return grams.select("gram", gain.cast("float").alias("gain")), left
+    return grams.select("gram", F.col("share").cast("float").alias("share")), left
 
 
 def _shards(grams: int) -> int:
@@ -171,13 +151,13 @@ def _shards(grams: int) -> int:
 def _sharded_model(cells: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gram, gain = batch.column("gram").to_numpy(), batch.column("gain").to_numpy()
+            gram, share = batch.column("gram").to_numpy(), batch.column("share").to_numpy()
             cell = (gram >> 16) % cells
             for c in np.unique(cell).tolist():
                 mine = np.flatnonzero(cell == c)
                 mine = mine[np.argsort(gram[mine])]
                 yield _shard_rows(c, _MODEL, pack(np.diff(gram[mine], prepend=0),
-                                                  gain[mine].view(np.int32)))
+                                                  share[mine].view(np.int32)))
     return cut
 
 
@@ -189,37 +169,44 @@ def _shard_rows(cell: int, kind: int, data: bytes) -> pa.RecordBatch:
 
 
 def _lookups(shared, left: np.ndarray, cells: int):
-    """Spell every text, and ask each shard for the gains of its words."""
+    """Spell every text, and ask each shard for the shares of its words."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in portions(batches, PORTION):
-            spelt, count = _Spelt(texts, shared.value), len(texts)
-            bits = spelt.bits + np.bincount(spelt.text, left[spelt.context], count)
+            words, count = Words(_framed(texts)), len(texts)
+            grams, starts = _word_grams(words), words.text_starts
+            sums = np.concatenate([[0.0], np.cumsum(shared.value[_trigrams(words.data)],
+                                                    dtype=np.float64)])
+            unseen = left[grams & 65535]
+            bits = sums[starts[1:] - 1] - sums[starts[:-1]] + np.bincount(words.text, unseen, count)
+            sizes = np.diff(starts) - 1  # with the line feed that ends a text
             empty = np.array([not t for t in texts])
             yield pa.record_batch(
                 [pa.array(np.arange(count) % cells), pa.array(np.full(count, _SPELT, np.int32)),
                  pa.nulls(count, pa.binary()), batch.column("doc_id"), batch.column("lang"),
-                 pa.array(np.where(empty, 0.0, bits)), pa.array(np.where(empty, 0, spelt.sizes))],
+                 pa.array(np.where(empty, 0.0, bits)), pa.array(np.where(empty, 0, sizes))],
                 ["cell", "kind", "pack", "doc_id", "lang", "bits", "size"])
+            # Bits to spell a word that the model doesn't know, in 256ths.
+            spelling = np.rint(256 * (sums[words.ends] - sums[words.starts - 1] + unseen))
             ids = batch.column("doc_id").fill_null(0).to_numpy()
             known = np.array(batch.column("doc_id").is_valid())
-            cell = (spelt.gram >> 16) % cells
+            cell = (grams >> 16) % cells
             for c in np.unique(cell).tolist():
                 mine = np.flatnonzero(cell == c)
-                mine = mine[np.argsort(spelt.gram[mine], kind="stable")]  # texts stay in order
-                gram, first, n = np.unique(spelt.gram[mine], return_index=True,
-                                           return_counts=True)
-                text = spelt.text[mine]
+                mine = mine[np.argsort(grams[mine], kind="stable")]  # texts stay in order
+                gram, first, n = np.unique(grams[mine], return_index=True, return_counts=True)
+                text = words.text[mine]
                 step = np.diff(text, prepend=0)
                 step[first] = text[first]
-                yield _shard_rows(c, _LOOKUP, pack(np.diff(gram, prepend=0), n, step,
-                                                   np.diff(ids, prepend=0), known))
+                yield _shard_rows(c, _LOOKUP, pack(
+                    np.diff(gram, prepend=0), n, -spelling[mine[first]], step,
+                    np.diff(ids, prepend=0), known))
     return ask
 
 
 def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join lookups with their shard; its grams come first, then one lookup at a time."""
     names = ["doc_id", "lang", "bits", "size"]
-    shard, parts, grams, gains = None, [], np.zeros(0, np.int64), np.zeros(0, np.float32)
+    shard, parts, grams, shares = None, [], np.zeros(0, np.int64), np.zeros(0, np.float32)
     for batch in batches:
         kinds = batch.column("kind").to_numpy()
         yield batch.take(pa.array(np.flatnonzero(kinds == _SPELT))).select(names)
@@ -227,20 +214,23 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = unpack(batch.column("pack")[at].as_py())
             if batch.column("cell")[at].as_py() != shard:
                 shard, parts = batch.column("cell")[at].as_py(), []
-                grams, gains = np.zeros(0, np.int64), np.zeros(0, np.float32)
+                grams, shares = np.zeros(0, np.int64), np.zeros(0, np.float32)
             if kinds[at] == _MODEL:
                 parts.append((np.cumsum(columns[0]), columns[1].astype(np.int32).view(np.float32)))
                 continue
             if parts:
-                grams, gains = (np.concatenate(c) for c in zip(*parts))
+                grams, shares = (np.concatenate(c) for c in zip(*parts))
                 order, parts = np.argsort(grams), []
-                grams, gains = grams[order], gains[order]
+                grams, shares = grams[order], shares[order]
             if not len(grams):
                 continue
-            gram, n, step, ids, known = columns
+            gram, n, spelling, step, ids, known = columns
             gram, ids = np.cumsum(gram), np.cumsum(ids)
             place = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
-            gain = np.where(grams[place] == gram, gains[place], 0)
+            share = np.where(grams[place] == gram, shares[place], 0).astype(np.float64)
+            gain = np.zeros(len(gram))  # bits that knowing a word saves over spelling it
+            seen, spelt = share > 0, -spelling / 256
+            gain[seen] = np.log2(share[seen] + 2.0 ** spelt[seen]) - spelt[seen]
             total = np.cumsum(step)
             first = np.cumsum(n) - n
             text = total - np.repeat(total[first] - step[first], n)
@@ -257,7 +247,6 @@ def perplexities(docs: DataFrame, model: np.ndarray, words: DataFrame,
 
     Rows that share a doc_id, null included, are scored as one document.
     """
-    words = fixed(words)
     cells = _shards(words.count())
     shared = docs.sparkSession.sparkContext.broadcast(model)
     asked = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"),
@@ -283,9 +272,8 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, keep: float = KEEP) -> Dat
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
-    trusted = docs.select("doc_id", "text").join(ids.where(~held_out), "doc_id", "left_semi")
-    model = train_bytes(trusted)
-    scores = fixed(perplexities(docs, model, *train_words(trusted, model)))
+    counts = count_grams(only_with(docs.select("doc_id", "text"), ids.where(~held_out), "doc_id"))
+    scores = fixed(perplexities(docs, train_bytes(counts), *train_words(counts)))
     judges = scores.join(ids.where(held_out), "doc_id", "left_semi")
     quantile = F.percentile_approx("perplexity", keep, 10_000)
     by_language = judges.groupBy("lang").agg(quantile.alias("own"))
