@@ -35,4 +35,5 @@ def only_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10)
     near = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("_bucket")).where(
         F.getbit(byte.cast("bigint"), (at % 8).cast("int")) == 1)
-    return near.select(*rows.columns).join(keys.select(key), key, "left_semi")
+    # A semi join would be planned before the bitmap and move every row.
+    return near.select(*rows.columns).join(keys.select(key).distinct(), key)
