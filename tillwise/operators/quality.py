@@ -125,30 +125,33 @@ DUPLICATE_THRESHOLD = 0.05
 NULL_THRESHOLD = 0.10
 
 
-def quality_warnings(completeness: DataFrame, duplicates: DataFrame,
+def quality_warnings(df: DataFrame, source_name: str,
                      duplicate_threshold: float = DUPLICATE_THRESHOLD,
                      null_threshold: float = NULL_THRESHOLD) -> DataFrame:
-    """Warnings from the profiles: empty source, too many repeats, too many nulls.
+    """Warnings of one source: empty, too many repeated rows, too many nulls.
 
-    Inputs are :func:`completeness_profile` rows and whole-row
-    :func:`duplicate_profile` rows (subset ``*``); both are tiny.
+    A single aggregate over the source counts its rows, distinct rows and the
+    nulls of each column; all warnings follow from that one row.
     """
-    sizes = completeness.groupBy("table_name").agg(F.max("total_records").alias("_rows"))
-    empty = sizes.filter(F.col("_rows") == 0).select(
-        F.col("table_name").alias("source_name"), F.lit("empty").alias("rule"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.lit(None).cast("double").alias("observed"), F.lit(None).cast("double").alias("threshold"))
-    dup = duplicates.filter(F.col("subset") == "*").join(
-        sizes.filter(F.col("_rows") > 0), "table_name").select(
-        F.col("table_name").alias("source_name"), F.lit("duplicates").alias("rule"),
-        F.lit(None).cast("string").alias("column_name"),
-        (F.col("duplicate_count") / F.col("_rows")).alias("observed"),
-        F.lit(duplicate_threshold).alias("threshold")).filter(F.col("observed") > duplicate_threshold)
-    nulls = completeness.filter(~F.col("missing_column") & (F.col("total_records") > 0)).select(
-        F.col("table_name").alias("source_name"), F.lit("nulls").alias("rule"), "column_name",
-        (F.col("null_count") / F.col("total_records")).alias("observed"),
-        F.lit(null_threshold).alias("threshold")).filter(F.col("observed") > null_threshold)
-    return empty.unionByName(dup).unionByName(nulls)
+    columns, rows = df.columns, F.col("_rows")
+    one = df.groupBy().agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in columns])).alias("_distinct"),
+        *[F.count_if(_is_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(columns)])
+
+    def warning(rule: str, column: str | None, count: Column | None, limit: float | None) -> Column:
+        share = F.lit(None) if count is None else F.try_divide(count, rows)
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name"),
+                        share.cast("double").alias("observed"),
+                        F.lit(limit).cast("double").alias("threshold"))
+
+    checks = F.array(warning("duplicates", None, rows - F.col("_distinct"), duplicate_threshold),
+                     *[warning("nulls", c, F.col(f"_n{i}"), null_threshold)
+                       for i, c in enumerate(columns)])
+    found = F.when(rows == 0, F.array(warning("empty", None, None, None))).otherwise(
+        F.filter(checks, lambda w: w["observed"] > w["threshold"]))
+    return one.select(F.lit(source_name).alias("source_name"), F.explode(found).alias("_w")).select(
+        "source_name", "_w.*")
 
 
 #: Value-range rules per table, in reporting order: (rule name, column,

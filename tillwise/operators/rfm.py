@@ -214,10 +214,10 @@ def rfm_campaign_targets(segments: DataFrame) -> DataFrame:
 QUANTILES = [0.2, 0.4, 0.6, 0.8]
 
 
-def _scores_from_cuts(base: DataFrame, cuts: dict[str, DataFrame]) -> DataFrame:
+def _scores_from_cuts(base: DataFrame, cuts: list[DataFrame]) -> DataFrame:
     joined = base.select("customer_key", "recency_days", "frequency_orders", "monetary_value")
-    for name, frame in cuts.items():
-        joined = joined.crossJoin(F.broadcast(frame.withColumnRenamed("cuts", f"_{name}")))
+    for frame in cuts:  # one row each
+        joined = joined.crossJoin(F.broadcast(frame))
     below = {n: ranking.count_below(F.col(c), F.col(f"_{n}")) for n, c in
              [("r", "recency_days"), ("f", "frequency_orders"), ("m", "monetary_value")]}
     return joined.select(
@@ -233,8 +233,9 @@ def rfm_quantile_scores(base: DataFrame, quantiles: list[float] | None = None) -
     Each cut frame is one row (four values), so its broadcast has a fixed size.
     """
     qs = quantiles or QUANTILES
-    cuts = {n: ranking.quantile_cuts(base, "customer_key", c, qs) for n, c in
-            [("r", "recency_days"), ("f", "frequency_orders"), ("m", "monetary_value")]}
+    cuts = [ranking.quantile_cuts(base, "customer_key", c, qs).withColumnRenamed("cuts", n)
+            for n, c in [("_r", "recency_days"), ("_f", "frequency_orders"),
+                         ("_m", "monetary_value")]]
     return _scores_from_cuts(base, cuts)
 
 
@@ -246,7 +247,7 @@ def rfm_scores_approx(base: DataFrame, quantiles: list[float] | None = None,
     with rank error at most N / ``accuracy``; no sort of all customers.
     """
     qs = quantiles or QUANTILES
-    cuts = {n: base.groupBy().agg(
-        F.percentile_approx(c, qs, accuracy).alias("cuts")) for n, c in
-        [("r", "recency_days"), ("f", "frequency_orders"), ("m", "monetary_value")]}
-    return _scores_from_cuts(base, cuts)
+    cuts = base.groupBy().agg(*[F.percentile_approx(c, qs, accuracy).alias(n) for n, c in
+                                [("_r", "recency_days"), ("_f", "frequency_orders"),
+                                 ("_m", "monetary_value")]])
+    return _scores_from_cuts(base, [cuts])

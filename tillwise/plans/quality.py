@@ -62,12 +62,8 @@ def type_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Empty-source, repeated-row and null-share warnings per source."""
-    comp, dups = [], []
-    for t in ALL_SOURCES:
-        df = tables.read_table(spark, folder, t)
-        comp.append(ops.completeness_profile(df, t))
-        dups.append(ops.duplicate_profile(df, t))
-    return ops.quality_warnings(_union(comp), _union(dups))
+    return _union([ops.quality_warnings(tables.read_table(spark, folder, t), t)
+                   for t in ALL_SOURCES])
 
 
 def range_violations(spark: SparkSession, folder: str) -> DataFrame:

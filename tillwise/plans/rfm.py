@@ -63,7 +63,7 @@ def rfm_quantile_scores(spark: SparkSession, folder: str,
 def rfm_scores_approx(spark: SparkSession, folder: str,
                       as_of: dt.date = ops.DEFAULT_AS_OF) -> DataFrame:
     """Scores against approximate cut points, for very many customers."""
-    return ops.rfm_scores_approx(rfm_base(spark, folder, as_of))
+    return ops.rfm_scores_approx(_base_fixed(spark, folder, as_of))
 
 
 # ---------------------------------------------------------------------------
