@@ -105,6 +105,21 @@ def test_packing_fills_sequences_without_gaps(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens(spark, docs, rows):
+    again = docs.unionByName(docs.where("doc_id = 30"))  # a row that comes twice stays twice
+    got = packing.pack_documents(again.unionByName(spark.createDataFrame(
+        [(None, "no id", "", "", "")], SCHEMA))).toPandas()
+    encode = encoding.encoder(encoding.tokenizer_file()).encode
+    end = bytes(4)
+    want = Counter(ids + end for ids in encode([t or "" for _, t, *_ in rows] + [rows[10][1],
+                                                                                 "no id"]))
+    whole = Counter(got[got["length"] < 2048].loc[lambda g: g["start"] == 0, "ids"].map(bytes))
+    assert all(whole[ids] == n for ids, n in want.items() if len(ids) < 4 * 2048)
+    long = got[got["doc_id"] == 27].sort_values("piece")
+    assert b"".join(long["ids"]) == encode([rows[9][1]])[0] + end
+    assert (got["ids"].map(len) == 4 * got["length"]).all()
+
+
 def test_crossover_never_loses_an_item():
     rng = random.Random(2)
     lengths = sorted((rng.randint(500, 1100) for _ in range(300)), reverse=True)

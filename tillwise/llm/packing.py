@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import fixed
+from ..session import fixed, stored
 from .encoding import encoder, portions, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -30,9 +30,10 @@ GENERATIONS = 12
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> DataFrame:
     """Encode every whole text plus ``end_id`` and cut what exceeds ``limit`` ids.
 
-    Returns doc_id, piece (from 0), start, length and ids_crc32. All pieces of
-    a cut document hold ``limit`` ids but the first, which takes the rest. A
-    null text counts as empty, so it has one piece with the end id alone.
+    Returns doc_id, piece (from 0), start, length, ids_crc32 and ids, which are
+    little-endian unsigned 32-bit numbers. All pieces of a cut document hold
+    ``limit`` ids but the first, which takes the rest. A null text counts as
+    empty, so it has one piece with the end id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
@@ -42,18 +43,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> Da
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % limit or limit, n, limit), n] if n > limit else [0, n]
-                rows += [(doc_id, k, s, e - s, zlib.crc32(ids[4 * s:4 * e]))
+                rows += [(doc_id, k, s, e - s, zlib.crc32(part := ids[4 * s:4 * e]), part)
                          for k, (s, e) in enumerate(zip(cuts, cuts[1:]))]
-            doc, piece, start, length, crc = zip(*rows)
+            doc, piece, start, length, crc, parts = zip(*rows)
             yield pa.record_batch(
                 [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                 pa.array(crc, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                 pa.array(crc, pa.int64()), pa.array(parts, pa.binary())],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
 
 
 class Packing:
@@ -217,11 +218,28 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents of a folder into sequences of at most 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)
+    """Where all documents of a folder lie in sequences of at most 2048 tokens.
+
+    Each piece stands for its ids with their checksum; :func:`pack_documents`
+    returns the ids themselves.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = token_pieces(docs, tokenizer or tokenizer_file(), 0, SEQUENCE_TOKENS)
+    return pack(pieces.drop("ids"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0,
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Encode, cut and pack documents; see :func:`token_pieces` and :func:`pack`."""
-    return pack(token_pieces(docs, tokenizer or tokenizer_file(), end_id, capacity), capacity)
+    """Encode, cut and pack documents; see :func:`token_pieces` and :func:`pack`.
+
+    The pieces are stored once with their ids. Only their lengths and keys are
+    packed; the ids join the result, so each row holds the tokens that fill its
+    sequence from ``offset`` on.
+    """
+    pieces = stored(token_pieces(docs, tokenizer or tokenizer_file(), end_id, capacity), "pieces")
+    keys = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    # Rows that are equal in all keys hold the same ids, so one of them serves all.
+    ids = pieces.dropDuplicates(keys).select(*[F.col(k).alias(f"_{k}") for k in keys], "ids")
+    placed = pack(pieces.select(*keys), capacity)
+    same = [placed[k].eqNullSafe(ids[f"_{k}"]) for k in keys]
+    return placed.join(ids, same).select(*placed.columns, "ids")
