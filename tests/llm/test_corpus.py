@@ -62,6 +62,14 @@ def test_exact_dedup_keeps_the_largest_id_and_remembers(spark, docs, rows, empty
     assert exact_dedup.add_to_index(empty, index).count() == 0
 
 
+def test_repeated_rows_leave_one(spark):
+    """Made-up rows: one loaded twice, and two texts under one doc_id."""
+    rows = [(1, "twice"), (1, "twice"), (2, "copy"), (2, "other"), (3, "copy"), (None, "twice")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = exact_dedup.one_of_each_text(docs).collect()
+    assert sorted(map(tuple, kept)) == [(1, "twice"), (2, "other"), (3, "copy")]
+
+
 def test_words_encode_as_they_do_in_the_text():
     encoder = encoding.encoder(encoding.tokenizer_file())
     texts = ["", " ", "a  b   c\n\n d \n e", "x  ", "\t\tq z", "it's <|endoftext|> they'll", "é　漢 ",

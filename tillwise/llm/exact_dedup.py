@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fixed
+from ..session import fixed, stored
 from .joins import attach
 
 #: Buckets of a new index; choose more for an index that will grow large.
@@ -49,9 +49,16 @@ def add_to_index(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFra
 
 
 def one_of_each_text(docs: DataFrame) -> DataFrame:
-    """Keep one document of each distinct text; rows without a doc_id stay."""
-    copies = add_to_index(docs, new_index()).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each distinct text, one with the largest doc_id.
+
+    Only digests and row numbers are compared. Rows that repeat a doc_id and
+    text count as copies, and different texts under one doc_id both stay.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    order = F.struct("doc_id", "_row")  # a null doc_id is the smallest
+    kept = rows.groupBy(F.sha2(text, 256)).agg(F.max(order)["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def new_index() -> str:
