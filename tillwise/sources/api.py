@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 RESPONSE_SCHEMA = "request_id bigint, url string, status int, body string, error string"
 
+#: Requests that a task sends, on average; larger tables make more tasks.
+TASK_REQUESTS = 100
+
 #: A transport takes (url, headers, timeout seconds) and returns (status, body).
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
@@ -68,7 +72,9 @@ def api_ingest(requests: DataFrame, transport: Transport = urllib_transport,
                     out.append((row.request_id, url, None, None, f"{type(err).__name__}: {err}"))
             yield pd.DataFrame(out, columns=["request_id", "url", "status", "body", "error"])
 
-    return requests.select(*sel).mapInPandas(fetch, RESPONSE_SCHEMA)
+    tasks = max(1, math.ceil(requests.count() / TASK_REQUESTS))
+    return requests.select(*sel).repartition(tasks, "request_id").mapInPandas(
+        fetch, RESPONSE_SCHEMA)
 
 
 #: Members that may hold a response's list of records, in priority order.
