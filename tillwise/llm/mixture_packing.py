@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ..session import stored
-from .encoding import MAX_WORDS, portions, tokenizer_file
+from ..session import fixed, stored
+from .encoding import portions, tokenizer_file
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 WINDOW_TOKENS = 4096
@@ -27,6 +27,12 @@ WINDOW_TOKENS = 4096
 SEGMENT_TOKENS = 256 * WINDOW_TOKENS
 #: A document is not cut into fewer tokens than this, except where a sequence ends.
 LEAST_PIECE = 128
+#: Entries a worker remembers before it starts afresh (about 200 MB).
+MAX_WORDS = 1_000_000
+#: Unknown words that are encoded as one string.
+WORDS_AT_ONCE = 200
+#: Rows that say how full a queue was in each task, up to which they are broadcast.
+MAX_STARTS = 200_000
 #: Sources with less than one part in this many of all text share a queue.
 MAX_QUEUES = 1000
 
@@ -34,21 +40,52 @@ _encoders: dict[str, "SpacedEncoder"] = {}
 
 
 class SpacedEncoder:
-    """Encodes texts for a tokenizer that drops white space, remembering words."""
+    """Encodes texts for a tokenizer that drops white space, remembering words.
+
+    The tokenizer ignores case and marks the last token of every run of letters.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.closes[i] = token.endswith("</w>")
         self.known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; plain ones many at a time, and without their last sign."""
+        stems = {}
+        for w in words:
+            stem = w[:-1] if w[-1] in ".," else w
+            if stem.isalpha():
+                stems[w] = stem.lower() if stem.isascii() else stem
+        plain = list(set(stems.values()).difference(self.known))
+        others = [".", ",", *[w for w in words if w not in stems]]
+        runs = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        for run, e in zip(runs, self.tokenizer.encode_batch_fast(
+                [" ".join(run) for run in runs], add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
+            cuts = (4 * np.append(0, np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            if len(cuts) != len(run) + 1:  # letters to Python that aren't to the tokenizer
+                others += run
+                continue
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(run, cuts, cuts[1:]))
+        for word, e in zip(others, self.tokenizer.encode_batch_fast(
+                others, add_special_tokens=False)):
+            self.known[word] = np.array(e.ids, "<u4").tobytes()
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if len(self.known) > MAX_WORDS:
             self.known = {"": b""}
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, "<u4").tobytes()
+        new = set().union(*words).difference(self.known)
+        if new:
+            self._learn(list(new))
         known = self.known
         return [b"".join([known[w] for w in ws]) for ws in words]
 
@@ -250,8 +287,8 @@ def pack_mixture(docs: DataFrame, targets: dict[str, float] | None = None, by: s
             sizes.where(F.col("size") >= least).orderBy("source").collect(), 1)}
     tokens = stored(queued_tokens(docs, tokenizer or tokenizer_file(name=WORD_BPE_FILE), end_id,
                                   by, queues), "tokens")
-    parts = tokens.groupBy("part", "queue").agg(
-        (F.sum(F.octet_length("ids").cast("bigint")) / 4).cast("bigint").alias("n"))
+    parts = fixed(tokens.groupBy("part", "queue").agg(
+        (F.sum(F.octet_length("ids").cast("bigint")) / 4).cast("bigint").alias("n")))
     totals = [0] * (len(queues) + 1)
     for q, n in parts.groupBy("queue").agg(F.sum("n")).collect():  # a row for each queue
         totals[q] = n
@@ -261,6 +298,8 @@ def pack_mixture(docs: DataFrame, targets: dict[str, float] | None = None, by: s
     plan = phases(totals, weights)
     before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", "queue", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"))
+    if parts.count() <= MAX_STARTS:  # otherwise the tokens are shuffled to meet them
+        starts = F.broadcast(starts)
     placed = tokens.join(starts, ["part", "queue"]).withColumn("place", F.col("place") + F.col("n"))
     cut = placed.select("doc_id", "queue", "place", "ids").mapInArrow(
         _to_segments(plan, segment), "phase int, segment bigint, queue int, place bigint, doc_id bigint, "
