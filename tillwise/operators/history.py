@@ -90,8 +90,8 @@ def scd2_merge(history: DataFrame | None, extract: DataFrame,
     return closed.unionByName(opened)
 
 
-def version_lookup(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each sale with the effective date of the customer version valid on its day.
+def with_version(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add version_effective_date: that of the customer version valid on ``order_date``.
 
     An equi-join on customer_key with a range condition; versions never
     overlap, so each sale matches at most one. Adaptive execution splits a
@@ -104,8 +104,13 @@ def version_lookup(lines: DataFrame, versions: DataFrame) -> DataFrame:
     cond = ((F.col("customer_key") == F.col("_ck"))
             & (F.col("order_date") >= F.col("version_effective_date"))
             & (F.col("order_date") < F.col("_exp")))
-    return lines.join(v, cond, "left").select("order_line_id", "customer_key", "order_date",
-                                              "version_effective_date")
+    return lines.join(v, cond, "left").drop("_ck", "_exp")
+
+
+def version_lookup(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each sale with the effective date of the customer version valid on its day."""
+    return with_version(lines, versions).select("order_line_id", "customer_key", "order_date",
+                                                "version_effective_date")
 
 
 def fiscal_holiday_calendar(spark: SparkSession, holidays: DataFrame,

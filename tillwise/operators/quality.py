@@ -260,9 +260,9 @@ def freshness(df: DataFrame, source_name: str, time_col: str,
 def sales_reasons() -> list[tuple[str, Column]]:
     ids = [F.col(c) for c in ("order_id", "customer_id", "product_id")]
     missing = ids[0].isNull() | ids[1].isNull() | ids[2].isNull()
-    bad_key = F.lit(False)
-    for c in ids:
-        bad_key = bad_key | (c.isNotNull() & ~has_digit(c))
+    bad_key = ids[0].isNotNull() & ~has_digit(ids[0])
+    for c in ids[1:]:  # these become integer keys, so one with too many digits fails too
+        bad_key = bad_key | (c.isNotNull() & id_to_key(c).isNull())
     return [
         ("missing_key", missing),
         ("bad_key", bad_key),
@@ -280,6 +280,12 @@ def tag_sales_reasons(order_lines: DataFrame) -> DataFrame:
     return order_lines.withColumn("reasons", reasons)
 
 
+def unusable_sales(order_lines: DataFrame) -> DataFrame:
+    """The sales lines that can't become facts, with the reasons that concern them."""
+    fatal = F.array(*[F.lit(r) for r in ("missing_key", "bad_key", "bad_date")])
+    return tag_sales_reasons(order_lines).where(F.arrays_overlap("reasons", fatal))
+
+
 def key_collisions(ids_by_kind: dict[str, DataFrame]) -> DataFrame:
     """Integer keys reached by two or more distinct ID texts, per kind of ID.
 

@@ -53,7 +53,7 @@ def email_click_attribution(lines: DataFrame, events: DataFrame,
     an equality join and never meet single events.
     """
     orders = lines.groupBy("order_id", "customer_key", "order_date").agg(
-        F.sum("total_amount").cast("decimal(22,2)").alias("revenue"))
+        _money("total_amount").alias("revenue"))
     clicks = known_customer_events(events.where("lower(event_type) = 'email_click'"))
     days = clicks.groupBy("customer_key", utc_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last"))

@@ -76,7 +76,8 @@ def bulk_apply(spark: SparkSession, folder: str,
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-_DAILY = f"""WITH usable AS (
+#: Customer versions and what they are made of.
+CUSTOMER_VERSIONS_CTE = f"""WITH usable AS (
   SELECT {key_sql('customer_id')} AS customer_key, CAST(extracted_at AS DATE) AS day, extracted_at,
     first_name, last_name, email, phone, address.line1 AS address_line1,
     address.line2 AS address_line2, address.city AS city, address.state AS state,
@@ -107,7 +108,7 @@ versions AS (
   FROM marked WHERE rn = 1 OR NOT same)
 """
 
-SCD2_MERGE_SQL = _DAILY + "SELECT * FROM versions"
+SCD2_MERGE_SQL = CUSTOMER_VERSIONS_CTE + "SELECT * FROM versions"
 
 FISCAL_HOLIDAY_CALENDAR_SQL = """WITH cal AS (
   SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY))

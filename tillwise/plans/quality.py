@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import quality as ops
 from ..operators import star
 from ..session import new_work_folder
+from ..sources import sinks
 from . import tables
 from .sql_fragments import customer_date_sql, key_sql, order_date_sql
 
@@ -129,12 +130,13 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
-def validate_and_load_sales(order_lines: DataFrame, facts_path: str,
-                            quarantine_path: str) -> dict[str, int]:
+def validate_and_load_sales(order_lines: DataFrame, facts_path: str, quarantine_path: str,
+                            counts_path: str) -> dict[str, int]:
     """Write valid lines as facts and the rest to quarantine with reasons.
 
-    Counts are collected with ``observe`` during the writes themselves, and
-    the job fails unless rows read equal rows accepted plus rows rejected.
+    Counts are collected with ``observe`` during the writes themselves and
+    appended to ``counts_path`` (outcome, row_count). The job fails unless rows
+    read equal rows accepted plus rows rejected.
     """
     tagged = ops.tag_sales_reasons(order_lines)
     read_obs, acc_obs, rej_obs = Observation("read"), Observation("accepted"), Observation("rej")
@@ -149,6 +151,8 @@ def validate_and_load_sales(order_lines: DataFrame, facts_path: str,
               "rejected": rej_obs.get["n"]}
     if counts["read"] != counts["accepted"] + counts["rejected"]:
         raise RuntimeError(f"sales validation lost rows: {counts}")
+    sinks.write_table(order_lines.sparkSession.createDataFrame(
+        list(counts.items()), "outcome string, row_count bigint"), counts_path)
     return counts
 
 
@@ -156,7 +160,8 @@ def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load valid sales lines and return the quarantined ones with reasons."""
     work = new_work_folder(spark, "quarantine")
     validate_and_load_sales(tables.read_table(spark, folder, "order_lines"),
-                            f"{work}/fact_sales", f"{work}/sales_quarantine")
+                            f"{work}/fact_sales", f"{work}/sales_quarantine",
+                            f"{work}/sales_validation_counts")
     return spark.read.parquet(f"{work}/sales_quarantine")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
-from ..sources import api, ingest, sinks
+from ..sources import api, files, ingest, sinks
 from . import tables
 
 
@@ -29,6 +29,11 @@ def multi_source_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return status
 
 
+def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records with every nested object spread over columns."""
+    return files.json_flatten(tables.read_table(spark, folder, "customer_feed"))
+
+
 def table_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the catalog in fail, append, fail and replace modes into a new location."""
     catalog = tables.read_table(spark, folder, "product_catalog")
@@ -55,6 +60,12 @@ def api_unwrap(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
+JSON_FLATTEN_SQL = """SELECT customer_id, first_name, last_name, email, phone, date_of_birth, gender,
+  address.line1 AS "address.line1", address.line2 AS "address.line2", address.city AS "address.city",
+  address.state AS "address.state", address.postal_code AS "address.postal_code",
+  address.country AS "address.country", registration_date, interests, extracted_at
+FROM customer_feed"""
+
 MULTI_SOURCE_INGEST_SQL = """
 SELECT 'sales_data' AS source_name, 'parquet' AS source_type, 'ok' AS status,
   count(*) AS total_records,

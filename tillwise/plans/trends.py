@@ -89,7 +89,8 @@ EMAIL_CLICK_ATTRIBUTION_SQL = _LATEST + f""", clicks AS (
   SELECT DISTINCT ON (event_id) event_id, event_time, {key_sql('customer_id')} AS customer_key
   FROM web_events WHERE lower(event_type) = 'email_click'),
 orders AS (
-  SELECT order_id, customer_key, order_dt, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+  SELECT order_id, customer_key, order_dt,
+    CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
   FROM sales_lines GROUP BY 1, 2, 3)
 SELECT order_id, o.customer_key, order_dt AS order_date, any_value(revenue) AS revenue,
   count(event_id) AS clicks, max(event_time) AS last_click_time

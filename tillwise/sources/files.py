@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +83,25 @@ def read_json_documents(spark: SparkSession, path: str | list[str], schema: T.St
     return docs.select(F.explode(F.coalesce(records, fault)).alias("_r")).select("_r.*")
 
 
+def json_flatten(df: DataFrame, separator: str = ".") -> DataFrame:
+    """Turn nested objects into columns named ``parent.child``, however deep.
+
+    Lists stay whole, whatever they hold. The members of a null object are null.
+    An object without members gives no column.
+    """
+    def leaves(fields: list[T.StructField], path: Column | None, prefix: str) -> list[Column]:
+        out = []
+        for f in fields:
+            at = F.col(f"`{f.name.replace('`', '``')}`") if path is None else path.getField(f.name)
+            if isinstance(f.dataType, T.StructType):
+                out += leaves(f.dataType.fields, at, f"{prefix}{f.name}{separator}")
+            else:
+                out.append(at.alias(prefix + f.name))
+        return out
+
+    return df.select(*leaves(df.schema.fields, None, ""))
+
+
 def source_manifest(spark: SparkSession, folder: str, expected: list[str]) -> DataFrame:
     """Which expected files (or Spark-written folders) exist in a landing folder.
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import files
+from . import api, files
 
 log = logging.getLogger(__name__)
 
@@ -16,15 +16,27 @@ STATUS_SCHEMA = ("source_name string, source_type string, status string, total_r
                  "empty_records bigint, duplicate_count bigint")
 
 
-def _reader(kind: str) -> Callable[[SparkSession, dict], DataFrame] | None:
-    readers = {
-        "parquet": lambda s, c: s.read.parquet(c["path"]),
-        "csv": lambda s, c: files.read_csv(s, c["path"], c.get("schema", files.ORDER_LINES_SCHEMA)),
-        "json": lambda s, c: files.read_json_documents(
-            s, c["path"], c.get("schema", files.CUSTOMER_FEED_SCHEMA)),
-        "database": lambda s, c: s.read.format("jdbc").options(**c["options"]).load(),
-    }
-    return readers.get(kind.lower())
+#: How to read each type of source from its settings.
+READERS: dict[str, Callable[[SparkSession, dict], DataFrame]] = {
+    "parquet": lambda spark, c: spark.read.parquet(c["path"]),
+    "csv": lambda spark, c: files.read_csv(spark, c["path"], c["schema"], c.get("delimiter", ","),
+                                           c.get("encoding", "utf-8")),
+    "json": lambda spark, c: files.read_json_documents(spark, c["path"], c["schema"]),
+    "api": lambda spark, c: api.unwrap_responses(api.api_ingest(
+        c["requests"], c.get("transport", api.urllib_transport)))[0],
+    "database": lambda spark, c: spark.read.format("jdbc").options(**c["options"]).load(),
+}
+
+
+def read_source(spark: SparkSession, source: dict) -> DataFrame:
+    """Read a source by its ``type``, ignoring case.
+
+    csv and json need a ``path`` and a declared ``schema``; csv also takes a
+    ``delimiter`` and an ``encoding``. An api has a DataFrame of ``requests`` and
+    gives the records of their responses; those that fail give none. A missing
+    setting or an unknown type raises an error.
+    """
+    return READERS[source["type"].lower()](spark, source)
 
 
 def profile_counts(df: DataFrame) -> DataFrame:
@@ -50,13 +62,12 @@ def multi_source_ingest(spark: SparkSession, config: dict[str, dict]) -> tuple[
     rows = []
     for name, conf in config.items():
         kind = str(conf.get("type", ""))
-        reader = _reader(kind)
-        if reader is None:
+        if kind.lower() not in READERS:
             log.warning("source %s has unsupported type %r; skipped", name, kind)
             rows.append((name, kind, "unknown_type", None, None, None))
             continue
         try:
-            df = reader(spark, conf)
+            df = read_source(spark, conf)
             p = profile_counts(df).first()
         except Exception as err:  # a failing source is recorded and skipped
             log.warning("source %s could not be read: %s", name, err)

@@ -65,10 +65,7 @@ def start_sales_ingest(spark: SparkSession, landing: str, checkpoint: str, facts
         batch = _first_deliveries(delivered, batch_id, f"{checkpoint}-seen", "order_line_id")
         lines = star.sales_lines(batch)
         _write_batch(lines.select(*star.FACT_SALES_COLUMNS, "received_at"), facts, batch_id)
-        tagged = quality.tag_sales_reasons(batch)
-        bad = tagged.filter(F.array_contains("reasons", "missing_key")
-                            | F.array_contains("reasons", "bad_key")
-                            | F.array_contains("reasons", "bad_date"))
+        bad = quality.unusable_sales(batch)
         _write_batch(bad.select("order_line_id", "received_at", "reasons"), quarantine, batch_id)
         batch.unpersist()
 
