@@ -278,6 +278,42 @@ def test_models_take_odd_and_empty_tables(spark, docs, empty):
         assert quality.classify(table, labels.where("quality = 1")).count() == table.count()
 
 
+def test_a_text_scores_the_same_in_any_company():
+    rng = random.Random(8)
+    texts = ["", "é", *["".join(rng.choices("ab é漢", k=rng.randint(1, 60))) for _ in range(60)]]
+    alone = [toxicity.grams([t])[0] for t in texts]
+    assert [len(a) for a in alone] == [len(t.lower().encode()) + 1 for t in texts]
+    assert all((a == b).all() for a, b in zip(alone, toxicity.grams(texts)))
+    model = toxicity.ToxicityModel(alone[:20], alone[20:], 0.2)
+    scores = model.scores(texts)
+    for k, text in enumerate(texts):
+        for company in ([text], [text, "x"], ["x", text], ["y", text, "z"]):
+            assert model.scores(company)[company.index(text)] == scores[k]
+
+
+def test_risk_steps_follow_the_plain_risk():
+    rng = np.random.default_rng(2)
+    x, y, signs = rng.normal(size=(9, 3)), rng.normal(size=(30, 3)), set()
+    loss = lambda z, label: np.log1p(np.exp(-z if label else z)).mean()
+    for prior in (0.1, 0.9):
+        for w in rng.normal(size=(20, 3)) * 3:
+            clean = lambda v: loss(y @ v, 0) - prior * loss(x @ v, 0)
+            signs.add(clean(w) >= 0)
+            risk = (lambda v: prior * loss(x @ v, 1) + clean(v)) if clean(w) >= 0 else (lambda v: -clean(v))
+            slope = [(risk(w + e) - risk(w - e)) / 2e-5 for e in np.eye(3) * 1e-5]
+            assert np.allclose(toxicity.risk_step(w, x, y, prior), slope, atol=1e-5)
+    assert signs == {True, False}
+
+
+def test_columns_called_like_helpers_stay(spark):
+    """Made-up rows whose extra columns have the names that the steps use inside."""
+    docs = spark.createDataFrame([(1, "a", "r", "c", "n"), (2, "a", "r", "c", "n")],
+                                 "doc_id bigint, text string, _row string, _cut string, ranges string")
+    assert [tuple(r) for r in exact_dedup.one_of_each_text(docs).collect()] == [(2, "a", "r", "c", "n")]
+    cut = substring_dedup.without_repeated_passages(docs)
+    assert sorted(map(tuple, cut.collect())) == [(1, "a", "r", "c", "n"), (2, "a", "r", "c", "n")]
+
+
 def test_perplexity_equals_a_plain_computation(spark, docs, rows):
     trusted = docs.where("doc_id % 2 = 0")
     ids = trusted.select("doc_id").where("doc_id % 5 > 0")

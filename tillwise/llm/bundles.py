@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -9,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import fixed
+from .joins import split_by
 from .words import mix
 
+#: Strings that a task gathers before it sends them.
+GATHERED_BYTES = 32_000_000
+
 
 def bundle(numbers: np.ndarray, strings: list[bytes | None]) -> bytes:
     """Compress rows of numbers (one column each) and a string for each column."""
@@ -50,9 +56,29 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return columns
 
 
-def by_cell(key: np.ndarray, cells: int, numbers: np.ndarray,
-            strings: list[bytes | None]) -> pa.RecordBatch:
-    """One bundle (columns cell, bundle) for each cell that the keys fall into."""
+def by_cell(parts: Iterable[tuple[np.ndarray, np.ndarray, list[bytes | None]]],
+            cells: int) -> Iterator[pa.RecordBatch]:
+    """Bundles (columns cell, bundle) of the strings whose keys fall into each cell.
+
+    ``parts`` gives keys, numbers and strings. Many parts are gathered first, so
+    that bundles stay large enough to compress well when there are many cells.
+    """
+    held: list[tuple[np.ndarray, np.ndarray, list[bytes | None]]] = []
+    size = 0
+    for part in parts:
+        held.append(part)
+        size += sum(len(s) for s in part[2] if s is not None)
+        if size >= GATHERED_BYTES:
+            yield _bundles(held, cells)
+            held, size = [], 0
+    if held:
+        yield _bundles(held, cells)
+
+
+def _bundles(held: list[tuple[np.ndarray, np.ndarray, list[bytes | None]]],
+             cells: int) -> pa.RecordBatch:
+    key, numbers = np.concatenate([h[0] for h in held]), np.hstack([h[1] for h in held])
+    strings = [s for h in held for s in h[2]]
     cell = (mix(key.astype(np.uint64)) % np.uint64(cells)).astype(np.int64)
     order = np.argsort(cell, kind="stable")
     groups = np.split(order, np.flatnonzero(np.diff(cell[order])) + 1)
@@ -73,7 +99,8 @@ def with_ranges(docs: DataFrame, found: DataFrame, apply, replaced: str) -> Data
     """Add ``replaced``: what ``apply`` makes of each text and its ranges.
 
     ``found`` has doc_id, version, begin and end. The ranges of a text arrive
-    as one flat array, null if there are none. Other columns pass unchanged.
+    as one flat array, null if there are none. Other columns pass unchanged. Only
+    texts of a doc_id with ranges are moved.
     """
     ranges = fixed(found.groupBy("doc_id", "version").agg(
         F.flatten(F.collect_list(F.array("begin", "end"))).alias("ranges"))
@@ -82,5 +109,8 @@ def with_ranges(docs: DataFrame, found: DataFrame, apply, replaced: str) -> Data
     rows = docs.select(F.struct(*[c for c in docs.columns if c != replaced]).alias("doc"),
                        F.col("doc_id").cast("bigint").alias("_doc"), text.alias("_text"),
                        F.xxhash64(text).alias("_version"))
-    joined = rows.join(ranges, ["_doc", "_version"], "left")
-    return joined.select("doc.*", apply("_text", "ranges").alias(replaced))
+    near, apart = split_by(rows, ranges, "_doc")
+    none = F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges")
+    return near.join(ranges, ["_doc", "_version"], "left").select(
+        "doc.*", apply("_text", "ranges").alias(replaced)).unionByName(
+        apart.select("*", none).select("doc.*", apply("_text", "ranges").alias(replaced)))

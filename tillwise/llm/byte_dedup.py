@@ -26,8 +26,8 @@ WINDOW = 200
 RUN = 32
 #: Documents that one cell's strings come from, on average.
 CELL_DOCS = 1000
-#: Bits of a window's smallest value that hold its place; a text may have 2^28 bytes.
-_PLACE = 28
+#: Bits of a window's smallest value that hold its place; no text is longer.
+_PLACE = 31
 
 
 def _run_hashes(data: bytes) -> np.ndarray:
@@ -39,7 +39,8 @@ def _run_hashes(data: bytes) -> np.ndarray:
     return mix(h)
 
 
-def _travelling(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[
+        tuple[np.ndarray, np.ndarray, list[bytes | None]]]:
     for batch, texts in portions(batches):
         parts = [t.encode() for t in texts]
         data, sizes = b"".join(parts), np.array([len(p) for p in parts])
@@ -61,10 +62,9 @@ def _travelling(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.Re
         begin, end, row = whole[new], whole[last] + WINDOW, text[new]
         at = (low[new] & np.uint64((1 << _PLACE) - 1)).astype(np.int64)
         doc_id, version = (batch.column(c).to_numpy()[row] for c in ("doc_id", "version"))
-        yield by_cell(hashes[at], cells,
-                      np.stack([doc_id, version, begin - starts[row], at - begin,
-                                hashes[at].astype(np.int64)]),
-                      [data[a:b] for a, b in zip(begin.tolist(), end.tolist())])
+        yield (hashes[at], np.stack([doc_id, version, begin - starts[row], at - begin,
+                                     hashes[at].astype(np.int64)]),
+               [data[a:b] for a, b in zip(begin.tolist(), end.tolist())])
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -164,7 +164,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, version, begin, end) covered by repeated windows."""
     cells = math.ceil(docs.count() / CELL_DOCS) + docs.sparkSession.sparkContext.defaultParallelism
     travelling = versioned(docs).where("doc_id is not null").mapInArrow(
-        lambda batches: _travelling(batches, cells), "cell bigint, bundle binary")
+        lambda batches: by_cell(_travelling(batches), cells), "cell bigint, bundle binary")
     return travelling.groupBy("cell").applyInPandas(
         _repeated, "doc_id bigint, version bigint, begin bigint, end bigint")
 

@@ -54,11 +54,12 @@ def one_of_each_text(docs: DataFrame) -> DataFrame:
     Only digests and row numbers are compared. Rows that repeat a doc_id and
     text count as copies, and different texts under one doc_id both stay.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    row = "_row" + "_" * max(map(len, docs.columns))  # a name that no column has
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    order = F.struct("doc_id", "_row")  # a null doc_id is the smallest
-    kept = rows.groupBy(F.sha2(text, 256)).agg(F.max(order)["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    order = F.struct("doc_id", row)  # a null doc_id is the smallest
+    kept = rows.groupBy(F.sha2(text, 256)).agg(F.max(order)[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def new_index() -> str:

@@ -26,8 +26,9 @@ PAIR = 2
 CELL_DOCS = 1000
 
 
-def _travelling(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that share their smallest word pair, bundled by its cell.
+def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[
+        tuple[np.ndarray, np.ndarray, list[bytes | None]]]:
+    """Runs of windows that share their smallest word pair: that pair, numbers and strings.
 
     When documents that lie together hold the same string, only the smallest
     doc_id sends it; the others are marked as repeated on the spot (a null
@@ -58,8 +59,8 @@ def _travelling(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.Re
         for k, (string, doc) in enumerate(zip(strings, docs)):
             if seen[string] < doc:
                 strings[k], key[k] = None, doc
-        yield by_cell(key, cells, np.stack([
-            doc_id, version, whole[new] - words.first_words()[row], last - new + 1]), strings)
+        yield key, np.stack([
+            doc_id, version, whole[new] - words.first_words()[row], last - new + 1]), strings
 
 
 def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
@@ -106,7 +107,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     cells = math.ceil(docs.count() / CELL_DOCS) + docs.sparkSession.sparkContext.defaultParallelism
     travelling = versioned(docs).where("doc_id is not null").mapInArrow(
-        lambda batches: _travelling(batches, cells), "cell bigint, bundle binary")
+        lambda batches: by_cell(_travelling(batches), cells), "cell bigint, bundle binary")
     return travelling.groupBy("cell").applyInPandas(
         _repeated, "doc_id bigint, version bigint, begin bigint, end bigint")
 
@@ -139,8 +140,9 @@ def cut_repeated_passages(docs: DataFrame, column: str = "kept") -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents with repeated passages removed; n_chars follows the new text."""
-    cut = cut_repeated_passages(docs, "_cut")
-    text = F.when(F.col("_cut.n_removed") > 0, F.col("_cut.text")).otherwise(F.col("text"))
+    name = "_cut" + "_" * max(map(len, docs.columns))  # a name that no column has
+    cut = cut_repeated_passages(docs, name)
+    text = F.when(F.col(f"{name}.n_removed") > 0, F.col(f"{name}.text")).otherwise(F.col("text"))
     changed = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -26,10 +26,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of five lower-case UTF-8 bytes; (buckets, document ends).
+def grams(texts: list[str]) -> list[np.ndarray]:
+    """Hash every run of five lower-case UTF-8 bytes of each text to a bucket.
 
-    A space stands before and after each text, so word starts show.
+    Spaces stand before and after each text, so word starts show. No run
+    reaches into the next text.
     """
     parts = [f"  {t.lower()}   ".encode() for t in texts]
     ends = np.cumsum([len(p) for p in parts])
@@ -38,7 +39,23 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for k in range(GRAM - 1):
         value |= data[k:len(data) - GRAM + 1 + k] << np.uint64(8 * (k + 1))
     value *= np.uint64(0x9E3779B97F4A7C15)
-    return (value >> np.uint64(44)).astype(np.int64), ends
+    buckets = (value >> np.uint64(44)).astype(np.int64)
+    return [buckets[end - len(p):end - GRAM + 1] for p, end in zip(parts, ends.tolist())]
+
+
+def risk_step(w: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray,
+              prior: float) -> np.ndarray:
+    """The gradient of the non-negative risk at the weights ``w``.
+
+    Where the clean part of the risk is below zero, it is that part's gradient
+    backwards, which raises it again.
+    """
+    sx, sy = 1 / (1 + np.exp(-toxic @ w)), 1 / (1 + np.exp(-unlabelled @ w))
+    clean = -np.log(1 - sy + 1e-12).mean() + prior * np.log(1 - sx + 1e-12).mean()
+    step = (sy[:, None] * unlabelled).mean(axis=0) - prior * (sx[:, None] * toxic).mean(axis=0)
+    if clean < 0:
+        return -step
+    return step - prior * ((1 - sx)[:, None] * toxic).mean(axis=0)
 
 
 class ToxicityModel:
@@ -90,21 +107,12 @@ class ToxicityModel:
             w[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
             return w
         for _ in range(steps):
-            sx, sy = 1 / (1 + np.exp(-x @ w)), 1 / (1 + np.exp(-y @ w))
-            clean = -np.log(1 - sy + 1e-12).mean() + prior * np.log(1 - sx + 1e-12).mean()
-            clean_step = (sy[:, None] * y).mean(axis=0) - prior * (sx[:, None] * x).mean(axis=0)
-            if clean >= 0:
-                step = clean_step - prior * ((1 - sx)[:, None] * x).mean(axis=0)
-            else:
-                step = -clean_step
-            w -= rate * (step + 1e-4 * w)
+            w -= rate * (risk_step(w, x, y, prior) + 1e-4 * w)
         return w
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The chance, 0 to 1, that each whole text is toxic."""
-        buckets, ends = grams(texts)
-        docs = np.split(buckets, ends[:-1])
-        x = (self._features(docs, self.run_weights) - self.centre) / self.scale
+        x = (self._features(grams(texts), self.run_weights) - self.centre) / self.scale
         return 1 / (1 + np.exp(-(x @ self.weights[:-1] + self.weights[-1])))
 
 
