@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import has_digit, id_to_key, parse_customer_date, parse_order_date
+from ..session import fixed
 
 PROFILE_SCHEMA = ("table_name string, column_name string, missing_column boolean, "
                   "null_count bigint, null_percentage double, total_records bigint, "
@@ -308,16 +310,19 @@ def key_collisions(ids_by_kind: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_orphans(facts: DataFrame, dims: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     """Fact rows whose non-null key has no dimension row, per relationship.
 
-    ``dims`` maps a relationship name to (fact key column, frame of valid
-    keys in its first column). Each check is a left anti join; the key frames
-    are made distinct first so a relisted dimension row cannot multiply rows.
+    ``dims`` maps a relationship name to (fact key column, frame of valid keys
+    in its first column). The facts are first reduced to their distinct keys, and
+    only the few keys that no dimension has are joined to the facts again.
     """
-    out = None
-    for rel, (fk, keys) in dims.items():
-        valid = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
-        res = facts.filter(F.col(fk).isNotNull()).join(
-            valid, F.col(fk) == F.col("_k"), "left_anti").select(
-            F.lit(rel).alias("relationship"), "order_line_id",
-            F.col(fk).cast("bigint").alias("key_value"))
-        out = res if out is None else out.unionByName(res)
-    return out
+    keys = F.explode(F.array(*[F.struct(F.lit(rel).alias("relationship"),
+                                        F.col(fk).cast("bigint").alias("key_value"))
+                               for rel, (fk, _) in dims.items()])).alias("k")
+    used = facts.select(keys).select("k.*").where("key_value is not null").distinct()
+    valid = reduce(DataFrame.unionByName, [
+        frame.select(F.lit(rel).alias("relationship"),
+                     F.col(frame.columns[0]).cast("bigint").alias("key_value"))
+        for rel, (_, frame) in dims.items()])
+    on = ["relationship", "key_value"]
+    missing = fixed(used.join(valid, on, "left_anti"))
+    return facts.select("order_line_id", keys).select("order_line_id", "k.*").join(missing, on).select(
+        "relationship", "order_line_id", "key_value")

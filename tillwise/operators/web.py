@@ -79,6 +79,26 @@ def web_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
                     "has_purchase")
 
 
+VISIT_COLUMNS = ["customer_key", "visit_start", "visit_end", "events", "pages_viewed", "has_purchase"]
+
+
+def joined_visits(parts: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Join parts of visits (:data:`VISIT_COLUMNS`) that lie no more than the gap apart.
+
+    The parts may overlap. The result is what :func:`web_sessions` makes of the
+    events behind them.
+    """
+    ordered = Window.partitionBy("customer_key").orderBy("visit_start", "visit_end")
+    before = F.max("visit_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("visit_start") - F.unix_micros(before) > gap_seconds * 1_000_000
+    numbered = parts.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "_visit", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("customer_key", "_visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+        F.sum("events").alias("events"), F.sum("pages_viewed").alias("pages_viewed"),
+        F.max("has_purchase").alias("has_purchase")).select(*VISIT_COLUMNS)
+
+
 def customer_behavior_daily(events: DataFrame,
                             gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """The daily customer-behaviour fact: visits, pages, time, cart and email activity.

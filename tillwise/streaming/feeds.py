@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions import utc_date
 from ..operators import quality, star, web
 from ..sources.files import ORDER_LINES_SCHEMA
 
@@ -140,6 +141,53 @@ def web_sessions_result(spark: SparkSession, events: str) -> DataFrame:
     return web.web_sessions(spark.read.parquet(events).drop("stream_batch"))
 
 
+def start_live_visits(spark: SparkSession, landing: str, checkpoint: str, visits: str, late: str,
+                      period: str = "month") -> StreamingQuery:
+    """Report customer visits batch by batch, each marked open or closed.
+
+    A batch is all that landed since the last one, and holds the events received
+    in one ``period`` (day or month, UTC). Late events go to a side table. Only
+    visits that a later event could still join are kept from batch to batch, as
+    one row each, so a batch never reads older events again.
+    """
+    raw = spark.readStream.schema(WEB_EVENTS_SCHEMA).parquet(landing)
+    lateness = F.unix_micros("received_at") - F.unix_micros("event_time")
+    # An event of the next period may be this old, and join a visit that much older.
+    reach = EVENT_LATENESS_SECONDS + web.VISIT_GAP_SECONDS
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        start = batch.agg(F.trunc(F.max(utc_date("received_at")), "month") if period == "month"
+                          else F.max(utc_date("received_at"))).first()[0]
+        is_late = lateness > EVENT_LATENESS_SECONDS * 1_000_000
+        _write_batch(web.web_events_deduplicated(batch.where(is_late)), late, batch_id)
+        found = web.web_sessions(batch.where(~is_late))
+        if batch_id > 0:
+            before = batch.sparkSession.read.schema(LIVE_VISITS_SCHEMA).parquet(
+                f"{visits.rstrip('/')}/stream_batch={batch_id - 1}")
+            found = web.joined_visits(found.unionByName(
+                before.where("status = 'open'").select(*web.VISIT_COLUMNS)))
+        end = F.add_months(F.lit(start), 1) if period == "month" else F.date_add(F.lit(start), 1)
+        idle = F.unix_date(end).cast("bigint") * 86_400_000_000 - F.unix_micros("visit_end")
+        status = F.when(idle > reach * 1_000_000, "closed").otherwise("open")
+        _write_batch(found.select(F.lit(start).alias("batch_start"), "*", status.alias("status")),
+                     visits, batch_id)
+        batch.unpersist()
+
+    return (raw.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+LIVE_VISITS_SCHEMA = ("batch_start date, customer_key bigint, visit_start timestamp, "
+                      "visit_end timestamp, events bigint, pages_viewed bigint, "
+                      "has_purchase boolean, status string")
+
+
+def live_visits_result(spark: SparkSession, visits: str) -> DataFrame:
+    """The visits that every batch has reported."""
+    return spark.read.schema(LIVE_VISITS_SCHEMA).parquet(visits)
+
+
 def sales_ingest_result(spark: SparkSession, facts: str) -> DataFrame:
     """The fact rows ingested so far."""
     return spark.read.parquet(facts).drop("stream_batch")
