@@ -74,6 +74,7 @@ def test_words_encode_as_they_do_in_the_text():
     encoder = encoding.encoder(encoding.tokenizer_file())
     texts = ["", " ", "a  b   c\n\n d \n e", "x  ", "\t\tq z", "it's <|endoftext|> they'll", "é　漢 ",
              "plain words\nand lines, too."]
+    assert 50256 in np.frombuffer(encoder.encode(texts)[5], "<u4")  # the special token
     for text, ids in zip(texts, encoder.encode(texts)):
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == whole
@@ -100,6 +101,13 @@ def test_token_files_hold_every_document_in_order(spark, docs, rows, empty, tmp_
     assert token_files.token_file_digests(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_documents_without_an_id_stay_apart(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "a"), (None, "b c"), (0, "d")], "doc_id bigint, text string")
+    token_files.write_token_files(docs, f"{tmp_path}/ids", encoding.tokenizer_file(), end_id=2)
+    got = token_files.token_file_digests(spark, f"{tmp_path}/ids").select("doc_id", "n_tokens")
+    assert sorted(map(tuple, got.collect()), key=str) == [(0, 2), (None, 2), (None, 3)]
+
+
 def test_packing_fills_sequences_without_gaps(docs, rows, empty):
     got = packing.pack_documents(docs).toPandas()
     assert set(got["doc_id"]) == {r[0] for r in rows}

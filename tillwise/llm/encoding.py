@@ -50,11 +50,14 @@ def _text(key: str) -> str:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering words."""
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering words.
+
+    The string of a special token in a text becomes that token, as in a plain
+    call of the library.
+    """
 
     def __init__(self, path: str, max_words: int = MAX_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.max_words = max_words
         self.known: dict[str, bytes] = {}

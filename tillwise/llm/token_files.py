@@ -6,7 +6,7 @@ same size, so block k starts at k * (bytes of a block + 1) and any range of ids
 is read without touching the rest. One line feed follows each block. A footer
 closes the file: the doc_ids and id counts of its documents (little-endian
 signed 64-bit), then six unsigned 64-bit numbers: ids, documents, bits per id,
-ids per block, whether the first doc_id is null, and a format mark.
+ids per block, how many doc_ids are null (the first ones), and a format mark.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from ..session import fixed, new_work_folder
 from .encoding import encoder, portions, tokenizer_file
 
 BLOCK_IDS = 65_536
+#: Text that one file holds, on average; a task has the ids of a file in memory.
+SHARD_BYTES = 256_000_000
 MARK = 0x314B5442  # "BTK1"
 
 
@@ -50,15 +52,14 @@ class Shard:
 
     def __init__(self, data: bytes):
         self.data = memoryview(data)
-        self.n_ids, n_docs, self.bits, self.block_ids, null_first, mark = (
+        self.n_ids, n_docs, self.bits, self.block_ids, nulls, mark = (
             int(x) for x in np.frombuffer(self.data[-49:-1], "<u8"))
         if mark != MARK:
             raise ValueError("not a token shard file")
         index = np.frombuffer(self.data[-49 - 16 * n_docs:-49], "<i8")
         self.doc_ids = [int(x) for x in index[:n_docs]]
         self.counts = index[n_docs:]
-        if null_first:
-            self.doc_ids[0] = None
+        self.doc_ids[:nulls] = [None] * nulls
 
     def ids(self, start: int, count: int) -> np.ndarray:
         """``count`` ids from position ``start``; only their blocks are unpacked."""
@@ -101,7 +102,7 @@ def _writer(path: str, end_id: int, bits: int) -> Callable:
             if n_waiting:
                 yield _rows([pack(np.frombuffer(b"".join(waiting), "<u4"), bits)])
             numbers = np.array([total + n_waiting, len(doc_ids), bits, BLOCK_IDS,
-                                doc_ids[0] is None, MARK], "<u8")
+                                doc_ids.count(None), MARK], "<u8")
             yield _rows([np.array([x or 0 for x in doc_ids] + counts, "<i8").tobytes()
                          + numbers.tobytes()])
     return blocks
@@ -119,13 +120,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     are range-partitioned by doc_id and each task writes one file through
     Spark's own committed writer, so a task that runs twice leaves one file and
     any storage that Spark reaches will do. Rows with equal doc_ids lie next to
-    each other; at most one null doc_id is expected. ``shards`` defaults to the
-    session's shuffle partitions; a file and its documents must fit one task.
+    each other, and null ones first. There is a file for each shuffle partition
+    of the session, or more where one would get over :data:`SHARD_BYTES` of text.
     """
     spark = docs.sparkSession
     bits = max(end_id, encoder(tokenizer).vocabulary - 1).bit_length()
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    if not shards:
+        size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     (docs.select("doc_id", text).repartitionByRange(shards, "doc_id")
      .sortWithinPartitions("doc_id")
      .mapInArrow(_writer(tokenizer, end_id, bits), "payload binary")
