@@ -64,32 +64,6 @@ def scd2_versions(daily: DataFrame, tracked: list[str] | None = None) -> DataFra
         nxt.isNull().alias("is_current"), *cols)
 
 
-def scd2_merge(history: DataFrame | None, extract: DataFrame,
-               tracked: list[str] | None = None) -> DataFrame:
-    """Apply one more day's extract (customer_key, day, tracked...) to a history.
-
-    Unchanged and absent customers keep their versions; a changed customer's
-    current version is closed on the extract's day and a new one opened. The
-    result is meant to be written as a new table version, never in place.
-    """
-    cols = tracked or TRACKED
-    if history is None:
-        return scd2_versions(extract, cols)
-    current = history.filter("is_current").select(
-        "customer_key", F.lit(True).alias("_has"), *[F.col(c).alias("_p_" + c) for c in cols])
-    cmp = extract.join(current, "customer_key", "left")
-    opened = cmp.filter(F.col("_has").isNull() | ~_same(cols, "_p_")).select(
-        "customer_key", F.col("day").alias("effective_date"),
-        F.lit(OPEN_END).alias("expiry_date"), F.lit(True).alias("is_current"), *cols)
-    changed_days = opened.select("customer_key", F.col("effective_date").alias("_close"))
-    closed = history.join(changed_days, "customer_key", "left").select(
-        "customer_key", "effective_date",
-        F.when(F.col("is_current") & F.col("_close").isNotNull(), F.col("_close"))
-        .otherwise(F.col("expiry_date")).alias("expiry_date"),
-        (F.col("is_current") & F.col("_close").isNull()).alias("is_current"), *cols)
-    return closed.unionByName(opened)
-
-
 def with_version(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Add version_effective_date: that of the customer version valid on ``order_date``.
 
