@@ -146,6 +146,40 @@ def category_performance(facts: DataFrame, products: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_revenue").desc_nulls_first(), F.col("category").asc_nulls_first())
 
 
+def catalog_margin_report(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost and margin of each product and month, at the costs valid on each day.
+
+    A line costs what the newest listing at the end of its order date says. All
+    lines of a product and day share that cost, so they are summed before they
+    meet the listings, of which one per day counts.
+    """
+    whole = F.col("quantity").isNotNull() & F.col("total_amount").isNotNull()
+    daily = lines.groupBy("product_key", "order_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(whole).alias("whole_lines"),
+        F.sum(F.when(whole, F.col("quantity"))).alias("units"),
+        F.sum(F.when(whole, F.col("total_amount"))).alias("revenue"))
+    costs = products.groupBy(F.col("product_key").alias("_product"),
+                             utc_date("updated_at").alias("_from")).agg(
+        F.max(F.struct("updated_at", "unit_cost"))["unit_cost"].alias("unit_cost"))
+    costs = costs.withColumn("_until", F.lead("_from").over(
+        Window.partitionBy("_product").orderBy("_from")))
+    valid = ((F.col("product_key") == F.col("_product")) & (F.col("order_date") >= F.col("_from"))
+             & (F.col("_until").isNull() | (F.col("order_date") < F.col("_until"))))
+    costed = F.col("unit_cost").isNotNull()
+    cost = F.col("units").cast("decimal(18,0)") * F.col("unit_cost")
+    monthly = daily.join(costs, valid, "left").groupBy(
+        "product_key", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum(F.when(costed, F.col("whole_lines"))), F.lit(0)).alias("costed_lines"),
+        F.coalesce(F.sum(F.when(costed, F.col("revenue"))), F.lit(0)).cast("decimal(22,2)")
+        .alias("revenue"),
+        F.coalesce(F.sum(cost), F.lit(0)).cast("decimal(28,2)").alias("cost"))
+    margin = (F.col("revenue") - F.col("cost")).cast("decimal(28,2)")
+    return monthly.withColumn("gross_margin", margin).withColumn(
+        "margin_pct", F.try_divide(F.col("gross_margin").cast("double") * 100,
+                                   F.col("revenue").cast("double")))
+
+
 def _utc_midnight(d: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(d).cast("bigint") * 86400)
 

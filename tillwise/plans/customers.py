@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import customers as ops
-from ..operators import star, web
+from ..operators import people, star, web
 from ..session import fixed
 from . import rfm as rfm_plans
 from . import tables
@@ -68,6 +68,11 @@ def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.segment_counts(dim_customer_build(spark, folder))
 
 
+def customer_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer with the person that it belongs to."""
+    return people.customer_identity_merge(tables.read_table(spark, folder, "customer_feed"))
+
+
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per customer: spend, RFM segment and web behaviour."""
     events = tables.read_table(spark, folder, "web_events")

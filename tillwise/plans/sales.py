@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import sales as ops
 from ..operators import star
 from . import tables
-from .sql_fragments import SALES_LINES_CTE, key_sql
+from .sql_fragments import LATEST_LINES_CTE, SALES_LINES_CTE, key_sql
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +64,12 @@ def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     return ops.category_performance(fact_sales_build(spark, folder), products)
 
 
+def catalog_margin_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Margins per product and month from the catalog costs of each day."""
+    products = star.dim_product_build(tables.read_table(spark, folder, "product_catalog"))
+    return ops.catalog_margin_report(tables.latest_sales_lines(spark, folder), products)
+
+
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per order day: lines and revenue that arrived late."""
     return ops.late_arrival_report(tables.sales_lines(spark, folder))
@@ -191,3 +197,22 @@ ORDER_LINE_LATEST_SQL = """SELECT order_id, order_line_id, customer_id, product_
   FROM order_lines) WHERE rn = 1"""
 
 PREVIEW_ROWS_SQL = """SELECT * FROM order_lines ORDER BY order_line_id, received_at LIMIT 5"""
+
+CATALOG_MARGIN_REPORT_SQL = f"""WITH {LATEST_LINES_CTE},
+listings AS (SELECT {key_sql('product_id')} AS product_key, updated_at, unit_cost
+             FROM product_catalog WHERE regexp_matches(product_id, '[0-9]')),
+priced AS (
+  SELECT l.*, (SELECT unit_cost FROM listings p WHERE p.product_key = l.product_key
+                 AND p.updated_at < l.order_dt + INTERVAL 1 DAY
+               ORDER BY updated_at DESC, unit_cost DESC NULLS LAST LIMIT 1) AS unit_cost
+  FROM latest_lines l),
+monthly AS (
+  SELECT product_key, CAST(date_trunc('month', order_dt) AS DATE) AS month, count(*) AS lines,
+    count(CASE WHEN c THEN 1 END) AS costed_lines,
+    CAST(coalesce(sum(CASE WHEN c THEN total_amount END), 0) AS DECIMAL(22,2)) AS revenue,
+    CAST(coalesce(sum(CASE WHEN c THEN quantity * unit_cost END), 0) AS DECIMAL(28,2)) AS cost
+  FROM (SELECT *, unit_cost IS NOT NULL AND quantity IS NOT NULL AND total_amount IS NOT NULL AS c
+        FROM priced) GROUP BY ALL)
+SELECT *, CAST(revenue - cost AS DECIMAL(28,2)) AS gross_margin,
+  CAST(revenue - cost AS DOUBLE) * 100 / nullif(CAST(revenue AS DOUBLE), 0) AS margin_pct
+FROM monthly"""

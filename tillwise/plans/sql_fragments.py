@@ -55,6 +55,11 @@ sales_lines AS (
     AND order_dt IS NOT NULL
 )"""
 
+#: The same lines, each in the version delivered last.
+LATEST_LINES_CTE = "newest AS (SELECT DISTINCT ON (order_line_id) * FROM order_lines " \
+    "ORDER BY order_line_id, received_at DESC),\n" + SALES_LINES_CTE.replace(
+        "FROM order_lines", "FROM newest").replace("sales_lines AS", "latest_lines AS")
+
 #: One row per customer key: the latest feed record (smallest email on ties).
 LATEST_CUSTOMERS_CTE = f"""
 latest_customers AS (

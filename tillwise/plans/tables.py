@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import star
+from ..operators import sales, star
 from ..session import new_work_folder
 from ..sources import sinks
 
 RAW_TABLES = ["order_lines", "customer_feed", "product_catalog", "web_events",
-              "api_responses", "holidays"]
+              "api_responses", "api_requests", "sales_returns", "holidays"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +22,11 @@ def sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return star.sales_lines(read_table(spark, folder, "order_lines"))
 
 
+def latest_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed sales lines, each in the version delivered last."""
+    return star.sales_lines(sales.order_line_latest(read_table(spark, folder, "order_lines")))
+
+
 def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """One customer row per key: the latest feed record."""
     return star.latest_customers(read_table(spark, folder, "customer_feed"))

@@ -18,26 +18,21 @@ from .sql_fragments import SALES_LINES_CTE, key_sql
 QUARTERS = [dt.date(2023 + q // 4, 3 * (q % 4) + 1, 1) for q in range(1, 9)]
 
 
-def _latest_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return star.sales_lines(
-        sales_ops.order_line_latest(tables.read_table(spark, folder, "order_lines")))
-
-
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each first-purchase month buy again, and for how much."""
-    return ops.cohort_retention(_latest_lines(spark, folder))
+    return ops.cohort_retention(tables.latest_sales_lines(spark, folder))
 
 
 def email_click_attribution(spark: SparkSession, folder: str, window_days: int = 7) -> DataFrame:
     """Orders with the email clicks of the week before them."""
     return ops.email_click_attribution(
-        _latest_lines(spark, folder), tables.read_table(spark, folder, "web_events"), window_days)
+        tables.latest_sales_lines(spark, folder), tables.read_table(spark, folder, "web_events"), window_days)
 
 
 def inventory_reorder_points(spark: SparkSession, folder: str) -> DataFrame:
     """Reorder point and stock level of each catalog product."""
     products = star.dim_product_build(tables.read_table(spark, folder, "product_catalog"))
-    return ops.inventory_reorder_points(_latest_lines(spark, folder), products)
+    return ops.inventory_reorder_points(tables.latest_sales_lines(spark, folder), products)
 
 
 def sales_dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
