@@ -2,12 +2,13 @@
 
 import pytest
 
-from tillwise.plans import customers, history, quality, returns, rfm, sales, sources, trends, web
+from tillwise.plans import baskets, customers, history, quality, returns, rfm, sales, sources, trends, web
 
 from .compare import assert_same
 
 CASES = []
-for module in (rfm, sales, customers, web, quality, history, sources, trends, returns):
+for module in (rfm, sales, customers, web, quality, history, sources, trends, returns,
+               baskets):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_"):
             fn = name[:-4].lower()
