@@ -25,9 +25,12 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def with_positions(df: DataFrame, order: list[Column], pos_col: str = "_pos",
-                   total_col: str = "_total", num_partitions: int | None = None) -> DataFrame:
+                   total_col: str = "_total", num_partitions: int | None = None,
+                   part_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` and the row count.
 
+    With ``part_col``, the number of the row's sorted partition is added too.
+
     ``order`` must be a total order: end it with a unique column so that the
     numbering is deterministic. The range-partitioned, numbered frame is
     checkpointed to the shared checkpoint folder, because range bounds are
@@ -47,9 +50,37 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "_pos",
     within = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     return (numbered.join(F.broadcast(offsets), _PID)
             .withColumn(pos_col, F.col("_off") + within + 1)
+            .withColumns({part_col: F.col(_PID)} if part_col else {})
             .drop(_PID, _MID, "_off"))
 
 
+def with_first_positions(ranked: DataFrame, value: list[str], pos: str, out: str,
+                         part: str = "_part") -> DataFrame:
+    """Add the first position that holds a row's value, for rows numbered in order of ``value``.
+
+    Equal values lie side by side, so a value's first position is found inside
+    its sorted partition. Only the value that a partition begins with may
+    have begun before it; where it did is carried over from the ends of
+    the partitions, two rows of each. Thus a value that very many rows share
+    never gathers in one task.
+    """
+    begins = F.min(pos).over(Window.partitionBy(part, *value))
+    local = ranked.withColumn(out, begins)
+    held = F.struct(*value)
+    ends = local.groupBy(part).agg(
+        F.min_by(held, pos).alias("_head"), F.min(out).alias("_head_at"),
+        F.max_by(held, pos).alias("_tail"), F.max(out).alias("_tail_at"))
+    edges = ends.select(part, F.explode(F.array(
+        F.struct(F.col("_head").alias("v"), F.col("_head_at").alias("at"), F.lit(True).alias("head")),
+        F.struct(F.col("_tail").alias("v"), F.col("_tail_at").alias("at"), F.lit(False).alias("head"))
+    )).alias("_e")).select(part, "_e.*")
+    carried = edges.withColumn("_first", F.min("at").over(Window.partitionBy("v"))).where("head").select(
+        part, F.col("v").alias("_head"), "_first")  # one row per partition
+    return local.join(F.broadcast(carried), part).withColumn(
+        out, F.when(held.eqNullSafe(F.col("_head")), F.col("_first")).otherwise(F.col(out))).drop(
+        "_head", "_first", part)
+
+
 def ntile_of(pos: Column, total: Column, buckets: int) -> Column:
     """``ntile(buckets)`` from a 1-based position and the row count.
 
@@ -79,15 +110,12 @@ def percent_ranks(df: DataFrame, key: str, measure: str, out: str,
                   num_partitions: int | None = None) -> DataFrame:
     """``(rank - 1) / (N - 1)`` of ``measure`` ascending, nulls last; 0 for one row.
 
-    The rank of a value is the first position holding it, found with a
-    partial aggregate per distinct value, so a value shared by a third of
-    all rows is combined map-side rather than gathered in one task.
+    The rank of a value is the first position holding it.
     """
     m = F.col(measure)
     ranked = with_positions(df.select(key, measure), [m.asc_nulls_last(), F.col(key).asc()],
-                            num_partitions=num_partitions)
-    first = ranked.groupBy(measure).agg(F.min("_pos").alias("_rank"))
-    joined = ranked.join(first, ranked[measure].eqNullSafe(first[measure])).drop(first[measure])
+                            num_partitions=num_partitions, part_col="_part")
+    joined = with_first_positions(ranked, [measure], "_pos", "_rank")
     pct = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
         (F.col("_rank") - 1).cast("double") / (F.col("_total") - 1).cast("double"))
     return joined.select(key, pct.alias(out))
@@ -170,15 +198,10 @@ def multi_percent_ranks(df: DataFrame, key: str, measures: list[tuple[str, str]]
     """:func:`percent_ranks` (ascending, nulls last) for several measures at once."""
     stacked = _stacked(df, key, [(m, False) for m, _ in measures])
     order = [F.col("_m").asc(), F.col("_null").asc(), F.col("_v").asc(), F.col(key).asc()]
-    ranked = with_positions(stacked, order, num_partitions=num_partitions)
+    ranked = with_positions(stacked, order, num_partitions=num_partitions, part_col="_part")
     n = (F.col("_total") / len(measures)).cast("bigint")
-    ranked = ranked.withColumn("_p", F.col("_pos") - F.col("_m") * n).withColumn("_n", n)
-    first = ranked.groupBy("_m", "_null", "_v").agg(F.min("_p").alias("_rank")).select(
-        F.col("_m").alias("_fm"), F.col("_null").alias("_fnull"), F.col("_v").alias("_fv"),
-        "_rank")
-    cond = ((F.col("_m") == F.col("_fm")) & (F.col("_null") == F.col("_fnull"))
-            & F.col("_v").eqNullSafe(F.col("_fv")))
-    joined = ranked.join(first, cond)
+    joined = with_first_positions(ranked, ["_m", "_null", "_v"], "_pos", "_first_pos").withColumns(
+        {"_rank": F.col("_first_pos") - F.col("_m") * n, "_n": n})
     pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
         (F.col("_rank") - 1).cast("double") / (F.col("_n") - 1).cast("double"))
     scored = joined.select(key, "_m", pct.alias("_pct"))

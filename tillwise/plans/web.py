@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import history
 from ..operators import web as ops
+from ..session import fixed, stored
+from ..sources import api, sinks
 from . import tables
 from .sql_fragments import key_sql
 
@@ -25,6 +29,33 @@ def customer_behavior_daily(spark: SparkSession, folder: str) -> DataFrame:
         tables.read_table(spark, folder, "web_events")), "fact_customer_behavior")
 
 
+def events_of_records(records: DataFrame) -> DataFrame:
+    """Web events from unwrapped API records, each event as the latest request tells it."""
+    events = records.where("event_id is not null and event_ts is not null").select(
+        "event_id", "request_id", "record_index", "customer_id", F.col("event_ts").alias("event_time"),
+        "event_type", F.col("time_on_page").alias("time_on_page_sec"))
+    return history.latest_per_key(events, "event_id", ["request_id", "record_index"])
+
+
+def load_web_analytics(requests: DataFrame, store: str,
+                       transport: api.Transport = api.urllib_transport, max_tries: int = 4,
+                       pause: float = 1.0) -> DataFrame:
+    """Fetch a backlog of API requests into the stored daily customer-behaviour fact.
+
+    ``failed_requests`` beside it lists the requests that got no success
+    status, with the last status and the number of tries. Both tables are
+    replaced, so sending the backlog again changes nothing.
+    """
+    answers = stored(api.fetch_with_retries(requests, transport, max_tries, pause), "api-answers")
+    failed = answers.where("status is null or status not between 200 and 299").select(
+        "request_id", F.col("status").alias("last_status"), "tries", "error")
+    sinks.write_table(failed, f"{store}/failed_requests", "replace")
+    records, _ = api.unwrap_responses(answers)
+    sinks.write_table(ops.customer_behavior_daily(fixed(events_of_records(records))),
+                      f"{store}/fact_customer_behavior", "replace")
+    return requests.sparkSession.read.parquet(f"{store}/fact_customer_behavior")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

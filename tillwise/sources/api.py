@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import math
+import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -77,6 +80,67 @@ def api_ingest(requests: DataFrame, transport: Transport = urllib_transport,
         fetch, RESPONSE_SCHEMA)
 
 
+ANSWER_SCHEMA = "request_id bigint, status int, body string, tries int, error string"
+
+
+def _is_temporary(status: int | None) -> bool:
+    """Whether another try may help: no answer, too many requests, or a server error."""
+    return status is None or status == 429 or 500 <= status < 600
+
+
+def _pairs(entries) -> list[tuple[str, str]]:
+    """Name and value of each entry that has a name; a null value is empty text."""
+    return [(e["name"], e["value"] or "") for e in json.loads(entries or "[]") if e.get("name")]
+
+
+def fetch_with_retries(requests: DataFrame, transport: Transport = urllib_transport,
+                       max_tries: int = 4, pause: float = 1.0, timeout: float = 30.0) -> DataFrame:
+    """Send each request until its answer is final, at most ``max_tries`` times.
+
+    ``requests`` has request_id, url, lists ``params`` and ``headers`` of (name,
+    value), and ``auth`` (username, password) for basic authentication; these
+    may be null, and names may repeat. Requests queued twice are sent once. The
+    pause doubles after each try. The result has neither URLs nor error
+    messages, as both can hold credentials. Store it before use: each
+    evaluation sends the requests again.
+    """
+    def text(column: str) -> Column:
+        return F.to_json(column, {"ignoreNullFields": "false"}).alias(column)
+
+    def answer(row) -> tuple[int | None, str | None, int, str | None]:
+        headers: dict[str, str] = {}
+        for name, value in _pairs(row.headers):
+            headers[name] = f"{headers[name]}, {value}" if name in headers else value
+        if row.auth:
+            login = json.loads(row.auth)
+            plain = f"{login['username'] or ''}:{login['password'] or ''}".encode()
+            headers["Authorization"] = "Basic " + base64.b64encode(plain).decode()
+        params = urllib.parse.urlencode(_pairs(row.params))
+        url = row.url + ("&" if "?" in row.url else "?") + params if params else row.url
+        for tries in range(1, max_tries + 1):
+            status, body, error = None, None, None
+            try:
+                status, body = transport(url, headers, timeout)
+            except Exception as err:  # kept with its request; the others go on
+                error = type(err).__name__
+            if not _is_temporary(status) or tries == max_tries:
+                return status, body, tries, error
+            time.sleep(pause * 2 ** (tries - 1))
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            answers = pd.DataFrame([answer(row) for row in batch.itertuples(index=False)],
+                                   columns=["status", "body", "tries", "error"])
+            answers["status"] = answers["status"].astype("Int32")
+            answers.insert(0, "request_id", batch["request_id"].to_numpy())
+            yield answers
+
+    once = requests.dropDuplicates(["request_id"]).select(
+        "request_id", "url", text("params"), text("headers"), text("auth"))
+    tasks = max(1, math.ceil(requests.count() / TASK_REQUESTS))
+    return once.repartition(tasks, "request_id").mapInPandas(fetch, ANSWER_SCHEMA)
+
+
 #: Members that may hold a response's list of records, in priority order.
 RECORD_MEMBERS = ["data", "results", "items", "records"]
 
