@@ -56,3 +56,22 @@ def test_predicted_spend_is_per_order(spark):
         "avg_order_value double, first_purchase_date string, last_purchase_date string")
     row = predictive.predictive_clv(base, None, horizon_days=100).first()
     assert (float(row.expected_orders), float(row.predicted_clv)) == (10.0, 1000.0)
+
+
+def made_up_feed(spark, folder, schema, **columns):
+    """Three files of rows made up for the test, each received over 60 days."""
+    for k in range(3):
+        rows = spark.range(60 * k, 60 * k + 60).withColumns(columns)
+        shaped = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in spark.createDataFrame([], schema).schema]
+        rows.select(*shaped).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_revenue_batches_write_few_files(spark, tmp_path):
+    made_up_feed(spark, f"{tmp_path}/in", feeds.ORDER_LINES_SCHEMA,
+                 order_line_id=F.col("id").cast("string"),
+                 received_at=F.timestamp_seconds(F.col("id") * 86400))
+    feeds.start_daily_revenue(spark, f"{tmp_path}/in", f"{tmp_path}/ck", f"{tmp_path}/totals",
+                              f"{tmp_path}/late").awaitTermination()
+    for table in ("ck-seen", "totals", "late"):
+        assert len(list(tmp_path.glob(f"{table}/**/*.parquet"))) == 3

@@ -29,23 +29,30 @@ def _first_deliveries(batch: DataFrame, batch_id: int, store: str, key: str) ->
     """The rows of a micro-batch that no earlier one had, each once, persisted.
 
     Rows equal in ``key`` and received_at are one delivery. The keys of each
-    batch are stored by the day they were received, and only the days that the
-    new rows name are read again. A file may so land at any time, however late,
-    without losing rows or counting them twice.
+    batch are stored with their times, and only times that the new rows span are
+    read again. A file may so land at any time, however late, without losing
+    rows or counting them twice.
+
+    Micro-batches are planned without adaptive execution. They are dealt over as
+    many partitions as their files fill, so a small batch writes few files.
     """
-    rows = batch.withColumn("_day", F.to_date("received_at")).dropDuplicates([key, "received_at"])
+    parts = batch.rdd.getNumPartitions()
+    delivery = [key, "received_at"]
+    rows = batch.repartition(parts, *delivery).dropDuplicates(delivery)
     store = store.rstrip("/")
     if batch_id > 0:
         kind = batch.schema[key].dataType.simpleString()
-        days = F.broadcast(rows.select("_day").distinct())  # bounded by the calendar
+        micros = F.unix_micros("received_at")
+        first, last = batch.agg(F.min(micros), F.max(micros)).first()
         seen = (batch.sparkSession.read
-                .schema(f"{key} {kind}, received_at timestamp, stream_batch bigint, _day date")
-                .parquet(store).where(F.col("stream_batch") < batch_id)
-                .join(days, "_day", "left_semi"))
-        rows = rows.join(seen, [key, "received_at"], "left_anti")
-    rows = rows.drop("_day").persist()
-    rows.select(key, "received_at", F.to_date("received_at").alias("_day")).write.mode("overwrite").partitionBy("_day").parquet(
-        f"{store}/stream_batch={batch_id}")
+                .schema(f"{key} {kind}, received_micros bigint, stream_batch bigint").parquet(store)
+                .where((F.col("stream_batch") < batch_id)
+                       & F.col("received_micros").between(first, last))
+                .select(key, F.timestamp_micros("received_micros").alias("received_at")))
+        rows = rows.join(seen.repartition(parts, *delivery), delivery, "left_anti")
+    rows = rows.persist()
+    _write_batch(rows.select(key, F.unix_micros("received_at").alias("received_micros")),
+                 store, batch_id)
     return rows
 
 
@@ -97,7 +104,7 @@ def start_daily_revenue(spark: SparkSession, landing: str, checkpoint: str, tota
         _write_batch(batch.filter(~F.col("_on_time")).drop("_on_time"), late, batch_id)
         per_day = batch.filter("_on_time").groupBy("order_date").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("revenue"))
-        _write_batch(per_day, totals, batch_id)
+        _write_batch(per_day.coalesce(1), totals, batch_id)  # one row per day
         fresh.unpersist()
 
     return (read_sales_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each_batch)
