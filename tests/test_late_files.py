@@ -75,3 +75,13 @@ def test_revenue_batches_write_few_files(spark, tmp_path):
                               f"{tmp_path}/late").awaitTermination()
     for table in ("ck-seen", "totals", "late"):
         assert len(list(tmp_path.glob(f"{table}/**/*.parquet"))) == 3
+
+
+def test_sales_batches_write_few_files(spark, tmp_path):
+    made_up_feed(spark, f"{tmp_path}/in", feeds.ORDER_LINES_SCHEMA,
+                 order_line_id=F.col("id").cast("string"),
+                 received_at=F.timestamp_seconds(F.col("id") * 86400))
+    feeds.start_sales_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/ck", f"{tmp_path}/facts",
+                             f"{tmp_path}/bad").awaitTermination()
+    for table in ("ck-seen", "facts", "bad"):
+        assert len(list(tmp_path.glob(f"{table}/**/*.parquet"))) == 3
