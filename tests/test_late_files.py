@@ -85,3 +85,13 @@ def test_sales_batches_write_few_files(spark, tmp_path):
                              f"{tmp_path}/bad").awaitTermination()
     for table in ("ck-seen", "facts", "bad"):
         assert len(list(tmp_path.glob(f"{table}/**/*.parquet"))) == 3
+
+
+def test_event_batches_write_few_files(spark, tmp_path):
+    made_up_feed(spark, f"{tmp_path}/in", feeds.WEB_EVENTS_SCHEMA, event_id=F.col("id"),
+                 event_time=F.timestamp_seconds(F.col("id") * 86400),
+                 received_at=F.timestamp_seconds(F.col("id") * 86400))
+    feeds.start_web_event_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/ck", f"{tmp_path}/events",
+                                 f"{tmp_path}/late").awaitTermination()
+    for table in ("ck-seen", "events", "late"):
+        assert len(list(tmp_path.glob(f"{table}/**/*.parquet"))) == 3
