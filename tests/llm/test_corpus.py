@@ -70,6 +70,15 @@ def test_repeated_rows_leave_one(spark):
     assert sorted(map(tuple, kept)) == [(1, "twice"), (2, "other"), (3, "copy")]
 
 
+def test_one_of_each_text_is_found_by_a_digest_index(spark, monkeypatch):
+    index = exact_dedup.new_index()
+    monkeypatch.setattr(exact_dedup, "new_index", lambda: index)
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "doc_id bigint, text string")
+    assert exact_dedup.one_of_each_text(docs).count() == 2
+    assert {bytes(r.digest): r.group_size for r in spark.table(index).collect()} == {
+        hashlib.sha256(b"a").digest(): 2, hashlib.sha256(b"").digest(): 1}
+
+
 def test_words_encode_as_they_do_in_the_text():
     encoder = encoding.encoder(encoding.tokenizer_file())
     texts = ["", " ", "a  b   c\n\n d \n e", "x  ", "\t\tq z", "it's <|endoftext|> they'll", "é　漢 ",

@@ -51,14 +51,15 @@ def add_to_index(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFra
 def one_of_each_text(docs: DataFrame) -> DataFrame:
     """Keep exactly one row of each distinct text, one with the largest doc_id.
 
-    Only digests and row numbers are compared. Rows that repeat a doc_id and
-    text count as copies, and different texts under one doc_id both stay.
+    The texts go into a new digest index (:func:`add_to_index`), which says which
+    rows stand for them. Rows that repeat a doc_id and text count as copies, and
+    different texts under one doc_id both stay.
     """
     row = "_row" + "_" * max(map(len, docs.columns))  # a name that no column has
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    order = F.struct("doc_id", row)  # a null doc_id is the smallest
-    kept = rows.groupBy(F.sha2(text, 256)).agg(F.max(order)[row].alias(row))
+    # Numbered, so that a doc_id that repeats still names one row; a null is the smallest.
+    named = rows.select(F.struct("doc_id", row).alias("doc_id"), "text")
+    kept = add_to_index(named, new_index()).where("kept").select(F.col("doc_id")[row].alias(row))
     return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
