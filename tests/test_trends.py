@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tillwise.operators import trends as ops
 from tillwise.plans import rfm, sales, trends
 
 
@@ -39,3 +40,13 @@ def test_segment_moves_add_up_to_segment_sizes(spark, data_dir):
                  .groupBy("customer_segment_rfm").count().collect()}
         found = moves.groupby(column)["customers"].sum().drop("None", errors="ignore").to_dict()
         assert found == sizes
+
+
+def test_order_rows_are_not_multiplied_for_the_cube(spark):
+    """Made-up lines; each aggregation over subsets must follow a smaller one."""
+    lines = spark.sql("SELECT 1L AS product_key, 1L AS customer_key, 1L AS channel_key, 'o' AS order_id, "
+                      "DATE'2024-01-05' AS order_date, 2 AS quantity, 3.00BD AS total_amount")
+    cube = ops.sales_dashboard_cube(lines, {1: "web"}, spark.sql("SELECT 1L AS product_key, 'a' AS category"),
+                                    spark.sql("SELECT 1L AS customer_key, 's' AS customer_segment"))
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[4:8] for r in cube.collect()] == [(1, 1, 1, 2)] * 16

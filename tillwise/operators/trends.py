@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import utc_date
-from ..session import fixed
+from ..session import fixed, stored
 from .web import known_customer_events
 
 
@@ -97,31 +97,55 @@ def inventory_reorder_points(lines: DataFrame, products: DataFrame,
 DASHBOARD_DIMENSIONS = ["month", "channel_name", "category", "customer_segment"]
 
 
+def _for_every_subset(rows: DataFrame) -> DataFrame:
+    """Each row once for every subset of the dimensions; those outside it are null."""
+    dims = DASHBOARD_DIMENSIONS
+    subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dims) - 1)))
+    return rows.withColumn("subset", subset).withColumns(
+        {d: F.when(F.getbit("subset", F.lit(k)) == 1, F.col(d)) for k, d in enumerate(dims)})
+
+
+def _distinct_per_subset(rows: DataFrame, key: str, out: str) -> DataFrame:
+    """How many values of ``key`` each combination has, for every subset.
+
+    All combinations of a key meet in one task before they are multiplied, so
+    only counts are shuffled after that. They are few, however many rows a key has.
+    """
+    held = rows.where(F.col(key).isNotNull()).select(key, *DASHBOARD_DIMENSIONS).distinct()
+    once = _for_every_subset(held.repartition(key)).distinct()
+    return once.groupBy("subset", *DASHBOARD_DIMENSIONS).agg(F.count(F.lit(1)).alias(out))
+
+
 def sales_dashboard_cube(lines: DataFrame, channel_names: dict[int, str], products: DataFrame,
                          segments: DataFrame) -> DataFrame:
     """Sales figures for every subset of month, channel, category and customer segment.
 
     A dimension outside a row's subset is null. A line without a channel,
     category or segment counts as 'unknown'. ``products`` has one row per
-    product_key, ``segments`` one per customer_key. Lines are summed per order
-    and dimension values before the cube multiplies them.
+    product_key, ``segments`` one per customer_key. Sums are taken per
+    combination of all dimensions first; orders and buyers are counted apart.
     """
     names = F.create_map(*[x for k, v in channel_names.items()
                            for x in (F.lit(k).cast("bigint"), F.lit(v))])
     known = lambda c: F.coalesce(F.nullif(c, F.lit("")), F.lit("unknown"))
     joined = (lines.join(products.select("product_key", "category"), "product_key", "left")
               .join(segments.select("customer_key", "customer_segment"), "customer_key", "left"))
-    per_order = joined.groupBy(
+    placed = stored(joined.select(
         F.trunc("order_date", "month").alias("month"),
         known(F.try_element_at(names, F.col("channel_key"))).alias("channel_name"),
         known(F.lower(F.trim("category"))).alias("category"),
-        known(F.col("customer_segment")).alias("customer_segment"), "order_id", "customer_key").agg(
+        known(F.col("customer_segment")).alias("customer_segment"),
+        "order_id", "customer_key", "quantity", "total_amount"), "dashboard-lines")
+    sums = _for_every_subset(placed.groupBy(*DASHBOARD_DIMENSIONS).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
-        F.sum("total_amount").alias("revenue"))
-    return per_order.cube(*DASHBOARD_DIMENSIONS).agg(
-        F.sum("lines").alias("lines"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_key").alias("buyers"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"), _money("revenue").alias("revenue"))
+        F.sum("total_amount").alias("revenue")))
+    figures = sums.unionByName(
+        _distinct_per_subset(placed, "order_id", "orders"), allowMissingColumns=True).unionByName(
+        _distinct_per_subset(placed, "customer_key", "buyers"), allowMissingColumns=True)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return figures.groupBy("subset", *DASHBOARD_DIMENSIONS).agg(
+        total("lines"), total("orders"), total("buyers"), total("units"),
+        _money("revenue").alias("revenue")).drop("subset")
 
 
 def rfm_segment_migration(snapshots: list[tuple[dt.date, DataFrame]]) -> DataFrame:
