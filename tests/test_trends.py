@@ -50,3 +50,11 @@ def test_order_rows_are_not_multiplied_for_the_cube(spark):
                                     spark.sql("SELECT 1L AS customer_key, 's' AS customer_segment"))
     assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r)[4:8] for r in cube.collect()] == [(1, 1, 1, 2)] * 16
+
+
+def test_snapshots_share_one_reading_of_the_lines(spark, data_dir, monkeypatch):
+    read, whole = [], trends.tables.sales_lines
+    monkeypatch.setattr(trends.tables, "sales_lines", lambda *a: read.append(a) or whole(*a))
+    days = [dt.date(2024, 1, 1), dt.date(2024, 4, 1)]
+    assert trends.rfm_segment_migration(spark, f"{data_dir}/sf0.001", days).count() > 0
+    assert len(read) == 1

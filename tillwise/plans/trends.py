@@ -6,12 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import rfm as rfm_ops
 from ..operators import sales as sales_ops
 from ..operators import star
 from ..operators import trends as ops
-from ..session import fixed
+from ..session import fixed, stored
 from . import history, tables
-from . import rfm as rfm_plans
 from .sql_fragments import SALES_LINES_CTE, key_sql
 
 #: The first day of each calendar quarter with a full quarter of sales before it.
@@ -46,11 +46,20 @@ def sales_dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_segment_migration(spark: SparkSession, folder: str,
                           dates: list[dt.date] | None = None) -> DataFrame:
-    """Customers that moved between RFM segments from quarter to quarter."""
-    wanted = ["customer_key", "customer_segment_rfm", "monetary_value"]
-    return ops.rfm_segment_migration([
-        (day, fixed(rfm_plans.rfm_customer_segments(spark, folder, day).select(*wanted)))
-        for day in sorted(dates or QUARTERS)])
+    """Customers that moved between RFM segments from quarter to quarter.
+
+    All snapshots look back on the same lines and customers, which are prepared once.
+    """
+    lines = stored(tables.sales_lines(spark, folder).select(
+        "customer_key", "order_id", "order_date", "quantity", "total_amount"), "rfm-lines")
+    customers = stored(tables.latest_customers(spark, folder), "rfm-customers")
+
+    def segments(day: dt.date) -> DataFrame:
+        base = fixed(rfm_ops.rfm_base(lines, customers, day))
+        return fixed(rfm_ops.rfm_customer_segments(base, rfm_ops.rfm_scores(base)).select(
+            "customer_key", "customer_segment_rfm", "monetary_value"))
+
+    return ops.rfm_segment_migration([(day, segments(day)) for day in sorted(dates or QUARTERS)])
 
 
 # ---------------------------------------------------------------------------
