@@ -113,7 +113,9 @@ class ToxicityModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         """The chance, 0 to 1, that each whole text is toxic."""
         x = (self._features(grams(texts), self.run_weights) - self.centre) / self.scale
-        return 1 / (1 + np.exp(-(x @ self.weights[:-1] + self.weights[-1])))
+        # Column by column: a matrix product may round by the number of rows.
+        total = sum((c * w for c, w in zip(x.T, self.weights)), self.weights[-1])
+        return 1 / (1 + np.exp(-total))
 
 
 def _sampled(docs: DataFrame, ids: DataFrame, most: int) -> list[np.ndarray]:
