@@ -39,6 +39,15 @@ def test_repeated_events_count_once(spark):
     assert [r.events for r in got] == [2]
 
 
+def test_visits_take_one_reading_of_the_events(spark, data_dir, capsys):
+    events = spark.read.parquet(f"{data_dir}/sf0.01/web_events.parquet")
+    got = web.web_sessions(events)
+    tagged = web.visits(web.assign_visits(web.known_customer_events(events)))
+    assert sorted(got.collect()) == sorted(tagged.select(*web.VISIT_COLUMNS).collect())
+    web.web_sessions(events).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_behavior_counts_visits_on_their_start_day(spark):
     ev = _events(spark, [0, 25, 40], types={1: "add_to_cart"})
     rows = {r.date_key: r for r in web.customer_behavior_daily(ev).collect()}

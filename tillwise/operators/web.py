@@ -73,10 +73,27 @@ def visits(tagged: DataFrame) -> DataFrame:
 
 
 def web_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Visits of known customers: start, end, events, page views, purchase flag."""
-    v = visits(assign_visits(known_customer_events(events), gap_seconds))
-    return v.select("customer_key", "visit_start", "visit_end", "events", "pages_viewed",
-                    "has_purchase")
+    """Visits of known customers: start, end, events, page views, purchase flag.
+
+    Each (customer, UTC day) is first cut into parts of visits by itself, so a
+    customer with very many events is spread over as many tasks as active days.
+    Only the parts, one row each, are then joined across midnight.
+    """
+    t = F.lower("event_type")
+    known = web_events_deduplicated(events.filter(has_digit("customer_id")).select(
+        "event_id", id_to_key("customer_id").alias("customer_key"), "event_time",
+        (t == "page_view").alias("_page"), (t == "purchase").alias("_purchase")))
+    in_day = Window.partitionBy("customer_key", "_day").orderBy("event_time")
+    idle = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(in_day))
+    starts = F.when(idle.isNull() | (idle > gap_seconds * 1_000_000), F.col("event_time"))
+    parts = (known.where("customer_key IS NOT NULL AND event_time IS NOT NULL")
+             .withColumn("_day", utc_date("event_time")).withColumn("_start", starts)
+             .withColumn("visit_start", F.max("_start").over(
+                 in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .groupBy("customer_key", "_day", "visit_start").agg(
+                 F.max("event_time").alias("visit_end"), F.count(F.lit(1)).alias("events"),
+                 F.count_if("_page").alias("pages_viewed"), F.max("_purchase").alias("has_purchase")))
+    return joined_visits(parts.select(*VISIT_COLUMNS), gap_seconds)
 
 
 VISIT_COLUMNS = ["customer_key", "visit_start", "visit_end", "events", "pages_viewed", "has_purchase"]
