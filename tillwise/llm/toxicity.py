@@ -113,9 +113,10 @@ class ToxicityModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         """The chance, 0 to 1, that each whole text is toxic."""
         x = (self._features(grams(texts), self.run_weights) - self.centre) / self.scale
-        # Column by column: a matrix product may round by the number of rows.
+        # Column by column, and one exponential at a time: a matrix product or an
+        # exponential of many values may round by their number.
         total = sum((c * w for c, w in zip(x.T, self.weights)), self.weights[-1])
-        return 1 / (1 + np.exp(-total))
+        return 1 / (1 + np.array([np.exp(-t) for t in total], np.float64))
 
 
 def _sampled(docs: DataFrame, ids: DataFrame, most: int) -> list[np.ndarray]:
