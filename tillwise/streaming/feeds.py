@@ -37,7 +37,7 @@ def _first_deliveries(batch: DataFrame, batch_id: int, store: str, key: str) ->
     many partitions as their files fill, so a small batch writes few files.
     """
     parts = batch.rdd.getNumPartitions()
-    delivery = [key, "received_at"]
+    delivery = ["received_at", key]  # times first: they tell rows apart sooner than long IDs
     rows = batch.repartition(parts, *delivery).dropDuplicates(delivery)
     store = store.rstrip("/")
     if batch_id > 0:
